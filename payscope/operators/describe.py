@@ -190,13 +190,15 @@ def box_outliers(clean: DataFrame, key: str, grouping: str, value: str = "Salary
 
 def skill_tokens(clean: DataFrame, text: str = "Skills") -> DataFrame:
     """One row per comma-separated piece of the skills text, stripped, in text order."""
-    return clean.select("profile_id", "submitted_at", F.posexplode(split_tokens(F.col(text))).alias("p", "token")).select(
+    pieces = F.posexplode_outer(split_tokens(F.col(text))).alias("p", "token")
+    return clean.select("profile_id", "submitted_at", pieces).where(F.col("p").isNotNull()).select(
         "profile_id", "submitted_at", (F.col("p") + 1).cast("int").alias("token_pos"), "token")
 
 
 def token_frequency(clean: DataFrame, text: str = "Skills") -> DataFrame:
     """Mentions per token, ranked by mentions descending then token ascending."""
-    counts = (clean.select(F.explode(split_tokens(F.col(text))).alias("token"))
+    counts = (clean.select(F.posexplode_outer(split_tokens(F.col(text))).alias("p", "token"))
+              .where(F.col("p").isNotNull())
               .groupBy("token").agg(F.count("*").alias("mentions")))
     return dense_order_rank(counts, [-F.col("mentions"), F.col("token")])
 
