@@ -116,3 +116,68 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.ranked_value_counts(
         clean, {"job_title": "Job_Title", "location": "Location", "education": "Education_Level"}
     ).select("field", "value", "row_count", F.col("rank").cast("int").alias("rank"))
+
+
+# Ratio to the group median beyond which a salary looks like a tenfold entry.
+OUTLIER_RATIO = 5.0
+
+
+def salary_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausible salaries relative to comparable profiles, flagged before training.
+
+    Comparable profiles share canonical title and five-year experience band.
+    A row is flagged when its salary is not positive, or at least five times
+    (or at most a fifth of) its group's exact median: the signature of an extra
+    or missing zero. One row per flagged cleaned row, repeats included.
+    """
+    clean = cleaned_records(spark, data_dir).withColumn(
+        "band_start", (F.floor(F.col("Experience_Years") / 5) * 5).cast("int"))
+    keys = ["Job_Title", "band_start"]
+    med = exact_percentiles(clean.where(F.col("Salary_INR") > 0), keys, "Salary_INR", {"group_median_inr": 0.5})
+    joined = clean.join(med, keys, "left")
+    ratio = F.col("Salary_INR") / F.col("group_median_inr")
+    reason = (F.when(F.col("Salary_INR") <= 0, F.lit("nonpositive"))
+              .when(ratio >= OUTLIER_RATIO, F.lit("tenfold_high"))
+              .when(ratio <= 1.0 / OUTLIER_RATIO, F.lit("tenfold_low")))
+    return joined.withColumn("ratio_to_median", F.when(F.col("Salary_INR") > 0, ratio)).withColumn(
+        "reason", reason).where(F.col("reason").isNotNull()).select(
+        "profile_id", "submitted_at", "Job_Title", "band_start", "Salary_INR", "group_median_inr",
+        "ratio_to_median", "reason")
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six exploratory result tables of the salary analysis from one cleaning run.
+
+    The cleaned table is checkpointed once to the shared checkpoint folder and
+    every analysis reads it: salary distribution (histogram and density),
+    experience trend, salary by title, mean salary by city, salary by degree,
+    and skill demand. The result is one long table of
+    (section, item, statistic, value) rows.
+    """
+    from payscope.sources.storage import checkpoint_root
+
+    checkpoint_root(spark)
+    clean = cleaned_records(spark, data_dir).checkpoint(eager=True)
+
+    def long(df: DataFrame, section: str, item, stats: list[str]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value"))
+                            for s in stats])
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         F.explode(entries).alias("e")).select("section", "item", "e.statistic", "e.value")
+
+    box = ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outlier_count"]
+    parts = [
+        long(describe.histogram(clean), "salary_histogram", F.col("bin"), ["lower", "upper", "row_count"]),
+        long(describe.density_curve(clean), "salary_density", F.col("point_index"),
+             ["salary_lpa", "density", "scaled_count"]),
+        long(describe.linear_trend(clean), "experience_trend", F.lit("all"), ["n", "slope", "intercept", "r2"]),
+        long(describe.box_stats(clean, "Job_Title"), "title_box", F.col("Job_Title"), box),
+        long(describe.group_mean_ranked(clean, "Location"), "city_mean", F.col("Location"),
+             ["row_count", "mean_salary_lpa", "rank"]),
+        long(describe.box_stats(clean, "Education_Level"), "education_box", F.col("Education_Level"), box),
+        long(describe.token_frequency(clean), "skill_demand", F.col("token"), ["mentions", "rank"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
