@@ -28,8 +28,11 @@ CLEAN_COLUMNS = [
 
 
 def drop_unlabelled(df: DataFrame, label: str = "Salary_INR") -> DataFrame:
-    """Keep rows whose label is present (neither NULL nor NaN)."""
-    return df.where(nan_to_null(label).isNotNull())
+    """Keep rows whose label is present (neither NULL nor NaN).
+
+    Written as two predicates so that ``IsNotNull`` reaches the Parquet scan.
+    """
+    return df.where(F.col(label).isNotNull() & ~F.isnan(F.col(label)))
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,29 @@ class FillValues:
         return FillValues(**json.loads(text))
 
 
+# Distinct (column, value) pairs that may be resolved on the driver in one pass.
+MAX_FILL_HISTOGRAM = 200_000
+
+
 def learn_fill_values(labelled: DataFrame) -> FillValues:
-    """Fill values over already-labelled rows, repeats counted each time."""
-    med = exact_percentiles(labelled.select(nan_to_null("Experience_Years").alias("x")), [], "x",
-                            {"median": 0.5}).first()
+    """Fill values over already-labelled rows, repeats counted each time.
+
+    One aggregation counts every distinct experience value and every distinct
+    raw degree and city spelling (combined map side). When that histogram is
+    small, as it is for half-year experience values and category spellings,
+    the exact median and the modes are read from it directly; otherwise the
+    general exact-quantile and mode operators run.
+    """
+    exp = nan_to_null("Experience_Years")
+    long = labelled.select(F.explode(F.array(
+        F.struct(F.lit("exp").alias("f"), F.lit(None).cast("string").alias("s"), exp.alias("d")),
+        F.struct(F.lit("edu").alias("f"), F.col("Education_Level").cast("string").alias("s"), F.lit(None).cast("double").alias("d")),
+        F.struct(F.lit("loc").alias("f"), F.col("Location").cast("string").alias("s"), F.lit(None).cast("double").alias("d")),
+    )).alias("e")).select("e.*").where(F.col("s").isNotNull() | F.col("d").isNotNull())
+    hist = long.groupBy("f", "s", "d").count().limit(MAX_FILL_HISTOGRAM + 1).collect()
+    if len(hist) <= MAX_FILL_HISTOGRAM:
+        return _fills_from_histogram(hist)
+    med = exact_percentiles(labelled.select(exp.alias("x")), [], "x", {"median": 0.5}).first()
     modes = most_frequent_values(labelled, ["Education_Level", "Location"])
     return FillValues(
         median_experience=None if med is None else med["median"],
@@ -59,6 +81,31 @@ def learn_fill_values(labelled: DataFrame) -> FillValues:
     )
 
 
+def _fills_from_histogram(hist) -> FillValues:
+    def mode(field: str):
+        counts = [(r["count"], r["s"]) for r in hist if r["f"] == field]
+        if not counts:
+            return None
+        best = max(c for c, _ in counts)
+        return min(s.encode("utf-8") for c, s in counts if c == best).decode("utf-8")
+
+    values = sorted((r["d"], r["count"]) for r in hist if r["f"] == "exp")
+    n = sum(c for _, c in values)
+    median = None
+    if n:
+        def at(k: int) -> float:
+            seen = 0
+            for v, c in values:
+                seen += c
+                if k < seen:
+                    return v
+            return values[-1][0]
+
+        lo, hi = at((n - 1) // 2), at(n // 2)
+        median = lo if lo == hi else lo + 0.5 * (hi - lo)
+    return FillValues(median_experience=median, mode_education=mode("edu"), mode_location=mode("loc"))
+
+
 @dataclass(frozen=True)
 class CleaningModel:
     fills: FillValues

@@ -287,10 +287,16 @@ def _search_table(spark: SparkSession, settings: list[dict], scores: list[float]
         rows, "draw_order int, rounds int, depth int, rate double, mean_cv_r2 double, is_best boolean")
 
 
-def _search(spark: SparkSession, data_dir: str, which: str):
-    space, draws = ((presets.FAST_SPACE, presets.FAST_SPACE_DRAWS) if which == "fast"
-                    else (presets.SLOW_SPACE, presets.SLOW_SPACE_DRAWS))
-    return _fresh(spark, ("search", data_dir, which), lambda: random_search(spark, data_dir, space, draws))
+SEARCH_SPACES = {
+    "fast": (presets.FAST_SPACE, presets.FAST_SPACE_DRAWS),
+    "slow": (presets.SLOW_SPACE, presets.SLOW_SPACE_DRAWS),
+}
+
+
+def _search(spark: SparkSession, data_dir: str, which: str, spaces: dict | None = None):
+    space, draws = (spaces or SEARCH_SPACES)[which]
+    key = ("search", data_dir, which, json.dumps(space, sort_keys=True), draws)
+    return _fresh(spark, key, lambda: random_search(spark, data_dir, space, draws))
 
 
 def random_search_fast_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,11 +328,14 @@ def default_model_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/payscope/models/tuned-salary-model"
 
 
-def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
+def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                    spaces: dict | None = None) -> dict:
     """Tune both spaces, keep the better on the test split, write model and metadata.
 
-    Returns the metadata, the in-memory model and each space's best settings
-    and mean CV R² (also written beside the model as ``search_summary``).
+    ``spaces`` maps "fast" and "slow" to (grid, draws); the defaults are the
+    two boosted-tree search spaces of the workflow. Returns the metadata, the
+    in-memory model and each space's best settings and mean CV R² (also
+    written beside the model as ``search_summary.json``).
     """
     model_dir = model_dir or default_model_dir(spark)
 
@@ -337,7 +346,7 @@ def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None =
         rules = load_category_rules(spark, data_dir)
         results = {}
         for which in ("fast", "slow"):
-            settings, scores, best_model = _search(spark, data_dir, which)
+            settings, scores, best_model = _search(spark, data_dir, which, spaces)
             m = models.metrics(_test_predictions(spark, data_dir, best_model)).first()
             best = max(range(len(scores)), key=lambda i: (scores[i], -i))
             results[which] = {"model": best_model, "mae": m["mae"], "r2": m["r2"],
@@ -360,7 +369,7 @@ def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None =
         write_text(spark, f"{model_dir}/search_summary.json", json.dumps(summary))
         return {"metadata": meta, "model": model, "model_dir": model_dir, "summary": summary}
 
-    return _fresh(spark, ("export", data_dir, model_dir), build)
+    return _fresh(spark, ("export", data_dir, model_dir, json.dumps(spaces, sort_keys=True, default=str)), build)
 
 
 METADATA_SCHEMA = ("model_name string, mae double, r2 double, median_exp double, feature_columns array<string>, "
@@ -392,24 +401,30 @@ def load_exported(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, d
     return model, meta
 
 
-def _exported_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """The default export folder, tuning and exporting first if nothing was exported yet."""
-    model_dir = default_model_dir(spark)
+def _exported_model_dir(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """The export folder, tuning and exporting first if nothing was exported there yet."""
+    model_dir = model_dir or default_model_dir(spark)
     if not (path_exists(spark, f"{model_dir}/model") and path_exists(spark, f"{model_dir}/metadata.json")):
         tune_and_export(spark, data_dir, model_dir)
     return model_dir
 
 
-def reload_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _in_memory_export(spark: SparkSession, model_dir: str):
+    for k, v in _memo.items():
+        if k[0] == id(spark) and k[1] == "export" and k[3] == model_dir:
+            return v["model"]
+    return None
+
+
+def reload_model_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test-row predictions of an in-memory tuned model beside those of its saved-and-reloaded copy.
 
     The in-memory model is the one tuned in this process, or else the current
     export loaded once; it is saved to a fresh folder and loaded back, so the
     comparison is an exact round trip of the model format.
     """
-    model_dir = _exported_model_dir(spark, data_dir)
-    key = (id(spark), "export", data_dir, model_dir)
-    in_memory = _memo[key]["model"] if key in _memo else load_exported(spark, model_dir)[0]
+    model_dir = _exported_model_dir(spark, data_dir, model_dir)
+    in_memory = _in_memory_export(spark, model_dir) or load_exported(spark, model_dir)[0]
     copy_dir = f"{checkpoint_root(spark)}/payscope/models/round-trip-{uuid.uuid4().hex[:12]}"
     in_memory.write().overwrite().save(f"{copy_dir}/model")
     write_text(spark, f"{copy_dir}/metadata.json", read_text(spark, f"{model_dir}/metadata.json"))
@@ -422,7 +437,7 @@ def reload_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.join(again, "_row").select(*KEY, "prediction_saved", "prediction_loaded")
 
 
-def score_requests_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Valid requests scored by the exported model: floored salary, ±MAE range, top three skill gains.
 
     Every request is expanded into itself plus one variant per missing
@@ -431,7 +446,7 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str) -> DataFram
     """
     from payscope.plans.serving import validated_requests
 
-    model, meta = load_exported(spark, _exported_model_dir(spark, data_dir))
+    model, meta = load_exported(spark, _exported_model_dir(spark, data_dir, model_dir))
     vocab = meta["all_skills"]
     valid = validated_requests(spark, data_dir).where("is_valid").select(
         "request_id", "Job_Title", "Location", "Education_Level", "Experience_Years",

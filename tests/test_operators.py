@@ -106,3 +106,13 @@ def test_population_scaler_and_metrics(spark):
     r = models.metrics(preds).first()
     assert (r["mae"], r["r2"]) == (1.0, pytest.approx(0.7))
     assert r["rmse"] == pytest.approx(1.224745, abs=1e-6)
+
+
+def test_fill_values_fast_and_general_paths_agree(spark, odd_dir, monkeypatch):
+    from payscope.operators import cleaning
+    from payscope.sources.tables import read_table
+
+    labelled = cleaning.drop_unlabelled(read_table(spark, odd_dir, "salary_records"))
+    fast = cleaning.learn_fill_values(labelled)
+    monkeypatch.setattr(cleaning, "MAX_FILL_HISTOGRAM", 0)
+    assert cleaning.learn_fill_values(labelled) == fast
