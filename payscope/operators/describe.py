@@ -37,8 +37,11 @@ def dense_order_rank(df: DataFrame, keys: list[Column], name: str = "rank") -> D
 
     Express a descending order with a negated key. Small tables are ranked by
     one window; larger ones by a distributed sort with exact global positions,
-    so no single task sorts everything.
+    so no single task sorts everything. The input (usually an aggregate) is
+    persisted so that counting it and ranking it compute it once; a lost
+    block is recomputed from its deterministic lineage.
     """
+    df = df.persist()
     n = df.count()
     if n <= SINGLE_TASK_RANK_LIMIT:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)))
