@@ -17,7 +17,7 @@ import random
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
@@ -142,8 +142,6 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_preprocessing(spark: SparkSession, data_dir: str):
     n_skills = len(load_vocabulary(spark, data_dir))
-    from pyspark.ml import Pipeline
-
     return Pipeline(stages=models.preprocessing_stages(n_skills)).fit(_model_input(_train(spark, data_dir), n_skills))
 
 

@@ -54,8 +54,8 @@ CSV_MISSING_TOKENS = [
     "nan", "null",
 ]
 
-# Column order of the survey table as published.
-SURVEY_COLUMNS = [
+# The six columns an uploaded CSV file carries, in their standard order.
+UPLOAD_COLUMNS = [
     "Job_Title", "Experience_Years", "Education_Level", "Location", "Skills",
     "Salary_INR",
 ]
