@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.stats import exact_percentiles
+from payscope.functions.text import split_tokens
 from payscope.operators import describe
 from payscope.plans.common import cleaned_records
+from payscope.sources.storage import checkpoint_root
+from payscope.sources.tables import load_vocabulary
 
 
 def city_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +157,6 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and skill demand. The result is one long table of
     (section, item, statistic, value) rows.
     """
-    from payscope.sources.storage import checkpoint_root
-
     checkpoint_root(spark)
     clean = cleaned_records(spark, data_dir).checkpoint(eager=True)
 
@@ -181,3 +182,33 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def empirical_experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed median and mean salary in lakhs per canonical title and whole year of experience.
+
+    The data-side counterpart of the model's what-if grid: for each title and
+    floor(Experience_Years), the row count, exact median and mean of cleaned
+    salaries.
+    """
+    clean = cleaned_records(spark, data_dir).withColumn(
+        "years", F.floor(F.col("Experience_Years")).cast("int"))
+    keys = ["Job_Title", "years"]
+    stats = clean.groupBy(*keys).agg(F.count("*").alias("row_count"), F.avg("Salary_LPA").alias("mean_lpa"))
+    med = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5})
+    return stats.join(med, keys).select(*keys, "row_count", "median_lpa", "mean_lpa")
+
+
+def unmatched_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill tokens that match no vocabulary skill (ignoring case), most frequent first.
+
+    For vocabulary maintenance: which skills people list that the model cannot
+    see. Empty tokens are left out; rank is by mentions, then token.
+    """
+    vocab = [s.lower() for s in load_vocabulary(spark, data_dir)]
+    tokens = cleaned_records(spark, data_dir).select(
+        F.posexplode_outer(split_tokens(F.col("Skills"))).alias("p", "token")).where(F.col("p").isNotNull())
+    counts = (tokens.where((F.col("token") != "") & ~F.lower(F.col("token")).isin(vocab))
+              .groupBy("token").agg(F.count("*").alias("mentions")))
+    return describe.dense_order_rank(counts, [-F.col("mentions"), F.col("token")]).select(
+        "token", "mentions", F.col("rank").cast("int").alias("rank"))

@@ -179,3 +179,15 @@ v AS (SELECT 'job_title' AS field, Job_Title AS value FROM clean
 SELECT field, value, count(*) AS row_count,
        CAST(row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value) AS INTEGER) AS rank
 FROM v GROUP BY field, value"""
+
+EMPIRICAL_EXPERIENCE_CURVE_SQL = "WITH " + CLEANED_RECORDS_CTE + """
+SELECT Job_Title, CAST(floor(Experience_Years) AS INTEGER) AS years, count(*) AS row_count,
+       quantile_cont(Salary_LPA, 0.5) AS median_lpa, avg(Salary_LPA) AS mean_lpa
+FROM clean GROUP BY 1, 2"""
+
+UNMATCHED_SKILL_TOKENS_SQL = "WITH " + CLEANED_RECORDS_CTE + "," + _TOKENS + """
+SELECT token, count(*) AS mentions,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, token) AS INTEGER) AS rank
+FROM tokens
+WHERE token <> '' AND lower(token) NOT IN (SELECT lower(skill) FROM skill_vocabulary)
+GROUP BY token"""

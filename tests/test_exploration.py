@@ -21,6 +21,8 @@ CASES = [
     ("skill_tokens", "SKILL_TOKENS_SQL"),
     ("skill_token_frequency", "SKILL_TOKEN_FREQUENCY_SQL"),
     ("category_value_counts", "CATEGORY_VALUE_COUNTS_SQL"),
+    ("empirical_experience_curve", "EMPIRICAL_EXPERIENCE_CURVE_SQL"),
+    ("unmatched_skill_tokens", "UNMATCHED_SKILL_TOKENS_SQL"),
 ]
 
 
