@@ -86,3 +86,57 @@ def test_score_stream_matches_batch_after_restart(spark, small_dir):
     want = serving.score_request_batch(spark, small_dir)
     assert got.count() == want.count() == got.select("request_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_counts_after_restart_match_batch(spark, small_dir):
+    from payscope.functions.rules import canonical_expr
+    from payscope.operators.describe import utc_day
+    from payscope.sources.tables import load_category_rules
+
+    source = tempfile.mkdtemp(prefix="run-src-")
+    pieces = _pieces(small_dir, "salary_records", "received_at", 3)
+    paths = _paths(source)
+    _write(source, 0, pieces[0])
+    jobs.run_daily_submission_counts(spark, paths, small_dir)
+    for i, piece in enumerate(pieces[1:], start=1):
+        _write(source, i, piece)
+    got = jobs.latest_result(spark, jobs.run_daily_submission_counts(spark, paths, small_dir))
+    rules = load_category_rules(spark, small_dir)
+    raw = read_table(spark, small_dir, "salary_records")
+    on_time = raw.where(~(F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 48 HOURS")))
+    want = on_time.dropDuplicates(["profile_id", "submitted_at"]).groupBy(
+        utc_day("submitted_at").alias("day"), canonical_expr(F.col("Location"), rules, "location").alias("Location")
+    ).agg(F.count("*").alias("submissions"), F.count_if(nan_to_null("Salary_INR").isNotNull()).alias("with_salary"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    late = spark.read.parquet(f"{paths.output}/late")
+    assert late.select("profile_id", "submitted_at").distinct().count() == raw.where(
+        F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 48 HOURS")).select(
+        "profile_id", "submitted_at").distinct().count()
+
+
+def test_csv_uploads_each_file_once_after_restart(spark, small_dir):
+    from payscope.plans import ingest
+
+    source = tempfile.mkdtemp(prefix="run-src-")
+    t = pq.read_table(os.path.join(small_dir, "survey_csv_lines.parquet"))
+    names = sorted(set(t.column("file_name").to_pylist()))
+    by_file = [t.filter(pc.equal(t.column("file_name"), n)) for n in names]
+    paths = _paths(source)
+    _write(source, 0, by_file[0])
+    jobs.run_csv_uploads(spark, paths)
+    for i, piece in enumerate(by_file[1:], start=1):
+        _write(source, i, piece)
+    _write(source, len(by_file), by_file[0])  # the first file delivered a second time
+    out = jobs.run_csv_uploads(spark, paths)
+    got = spark.read.parquet(out["rows"]).drop("batch")
+    want = ingest.ingest_survey_csv(spark, small_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_cleaning_and_scoring_plans_have_no_python_nodes(spark, small_dir):
+    from payscope.plans import exploration
+
+    for df in (exploration.city_mean_salary(spark, small_dir), serving.score_request_batch(spark, small_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
