@@ -116,3 +116,15 @@ def test_fill_values_fast_and_general_paths_agree(spark, odd_dir, monkeypatch):
     fast = cleaning.learn_fill_values(labelled)
     monkeypatch.setattr(cleaning, "MAX_FILL_HISTOGRAM", 0)
     assert cleaning.learn_fill_values(labelled) == fast
+
+
+def test_global_rank_paths_agree(spark, monkeypatch):
+    # Made-up counts with ties on the first key, broken by the second.
+    rows = [(f"t{i % 37}", (i * 7919) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "token string, mentions long").distinct()
+    keys = [-F.col("mentions"), F.col("token")]
+    by_window = sorted(tuple(r) for r in describe.dense_order_rank(df, keys).collect())
+    monkeypatch.setattr(describe, "SINGLE_TASK_RANK_LIMIT", 0)
+    assert sorted(tuple(r) for r in describe.dense_order_rank(df, keys).collect()) == by_window
+    ranks = sorted(r[2] for r in by_window)
+    assert ranks == list(range(1, len(ranks) + 1))
