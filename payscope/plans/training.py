@@ -471,3 +471,9 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir:
     return per_request.select(
         "request_id", "salary_inr", (F.col("salary_inr") - F.lit(mae)).alias("low_inr"),
         (F.col("salary_inr") + F.lit(mae)).alias("high_inr"), recs.alias("recommendations"))
+
+
+def run_compare_regressors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the regressor comparison (test MAE, RMSE and R² per model) as a table."""
+    compare_regressors(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/regressor_metrics")
+    return f"{out_dir}/regressor_metrics"
