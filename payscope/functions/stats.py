@@ -16,7 +16,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payscope.sources.storage import checkpoint_root
 
@@ -68,26 +67,33 @@ def exact_percentiles(
     value: str,
     probs: dict[str, float],
     in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``, the exact p-quantiles of ``value`` (NULLs ignored).
 
-    Returns ``keys`` plus one double column per entry of ``probs``.
+    Returns ``keys`` plus one double column per entry of ``probs``, plus one
+    column per ``extra`` aggregate (over all rows of the group), which the
+    in-memory path computes in the same aggregation.
     """
+    extra = extra or {}
+    if not keys and extra:
+        grouped = exact_percentiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs, in_memory_limit, extra)
+        return grouped.drop("_all")
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     summary = v.groupBy(*keys).count().agg(
         F.max("count").alias("biggest"), F.count("*").alias("groups"), F.sum("count").alias("rows")
     ).first()
     names = list(probs)
-    if summary["biggest"] is None:
-        schema = T.StructType(
-            [df.schema[k] for k in keys] + [T.StructField(n, T.DoubleType()) for n in names]
-        )
-        return df.sparkSession.createDataFrame([], schema)
-    if summary["biggest"] <= in_memory_limit:
-        q = F.percentile("_v", [float(p) for p in probs.values()])
-        agg = v.groupBy(*keys).agg(q.alias("_q"))
-        return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return _positional_percentiles(v, keys, probs, summary["rows"], summary["groups"])
+    if summary["biggest"] is None or summary["biggest"] <= in_memory_limit:
+        q = F.percentile(F.col(value).cast("double"), [float(p) for p in probs.values()])
+        agg = df.groupBy(*keys).agg(q.alias("_q"), *[e.alias(n) for n, e in extra.items()])
+        return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], *extra)
+    found = _positional_percentiles(v, keys, probs, summary["rows"], summary["groups"])
+    if not extra:
+        return found
+    others = df.groupBy(*keys).agg(*[e.alias(n) for n, e in extra.items()])
+    joined = others.join(found, [others[k].eqNullSafe(found[k]) for k in keys], "left")
+    return joined.select(*[others[k] for k in keys], *[found[n] for n in names], *[others[n] for n in extra])
 
 
 def _positional_percentiles(v: DataFrame, keys: list[str], probs: dict[str, float], rows: int, groups: int) -> DataFrame:

@@ -31,10 +31,10 @@ def city_title_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median salary for every (city, title) pair, titles ranked by mean within city."""
     clean = cleaned_records(spark, data_dir)
     keys = ["Location", "Job_Title"]
-    means = clean.groupBy(*keys).agg(F.count("*").alias("row_count"), F.avg("Salary_LPA").alias("mean_lpa"))
-    medians = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5})
+    stats = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
+                              extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
     w = Window.partitionBy("Location").orderBy(F.col("mean_lpa").desc(), F.col("Job_Title").asc())
-    return means.join(medians, keys).select(
+    return stats.select(
         *keys, "row_count", "mean_lpa", "median_lpa",
         F.row_number().over(w).cast("int").alias("title_rank_in_city"))
 
@@ -43,19 +43,18 @@ def experience_band_salary_quantiles(spark: SparkSession, data_dir: str) -> Data
     """Salary quartiles and mean per five-year band of (imputed) experience."""
     clean = cleaned_records(spark, data_dir).withColumn(
         "band_start", (F.floor(F.col("Experience_Years") / 5) * 5).cast("int"))
-    q = exact_percentiles(clean, ["band_start"], "Salary_LPA", describe.BOX_PROBS)
-    stats = clean.groupBy("band_start").agg(F.count("*").alias("row_count"), F.avg("Salary_LPA").alias("mean_lpa"))
-    return stats.join(q, "band_start").select("band_start", "row_count", "q1", "median", "q3", "mean_lpa")
+    q = exact_percentiles(clean, ["band_start"], "Salary_LPA", describe.BOX_PROBS,
+                          extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+    return q.select("band_start", "row_count", "q1", "median", "q3", "mean_lpa")
 
 
 def monthly_title_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly median and mean salary per title, with the change from the previous month."""
     clean = cleaned_records(spark, data_dir).withColumn("month", describe.utc_month("submitted_at"))
     keys = ["month", "Job_Title"]
-    stats = clean.groupBy(*keys).agg(F.count("*").alias("row_count"), F.avg("Salary_LPA").alias("mean_lpa"))
-    med = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5})
-    cur = stats.join(med, keys)
-    prev = med.select(F.add_months("month", 1).alias("month"), "Job_Title", F.col("median_lpa").alias("_prev"))
+    cur = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
+                            extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+    prev = cur.select(F.add_months("month", 1).alias("month"), "Job_Title", F.col("median_lpa").alias("_prev"))
     return cur.join(prev, keys, "left").select(
         *keys, "row_count", "median_lpa", "mean_lpa", (F.col("median_lpa") - F.col("_prev")).alias("change_from_previous"))
 
@@ -194,9 +193,9 @@ def empirical_experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned_records(spark, data_dir).withColumn(
         "years", F.floor(F.col("Experience_Years")).cast("int"))
     keys = ["Job_Title", "years"]
-    stats = clean.groupBy(*keys).agg(F.count("*").alias("row_count"), F.avg("Salary_LPA").alias("mean_lpa"))
-    med = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5})
-    return stats.join(med, keys).select(*keys, "row_count", "median_lpa", "mean_lpa")
+    stats = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
+                              extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+    return stats.select(*keys, "row_count", "median_lpa", "mean_lpa")
 
 
 def unmatched_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

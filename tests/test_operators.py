@@ -128,3 +128,12 @@ def test_global_rank_paths_agree(spark, monkeypatch):
     assert sorted(tuple(r) for r in describe.dense_order_rank(df, keys).collect()) == by_window
     ranks = sorted(r[2] for r in by_window)
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_percentiles_with_extra_aggregates(spark, limit):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", None)], "k string, v double")
+    got = {r["k"]: tuple(r)[1:] for r in stats.exact_percentiles(
+        df, ["k"], "v", {"med": 0.5}, in_memory_limit=limit,
+        extra={"n": F.count("*"), "m": F.avg("v")}).collect()}
+    assert got == {"a": (2.0, 2, 2.0), "b": (5.0, 2, 5.0)}
