@@ -61,3 +61,15 @@ def test_draws_are_distinct_and_seeded():
     assert a == training.draw_settings(space, 8)
     with pytest.raises(ValueError):
         training.draw_settings(space, 28)
+
+
+def test_metrics_agree_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    # Made-up labels and predictions, including a repeated pair.
+    df = spark.createDataFrame([(3.0, 2.0), (5.0, 5.5), (7.0, 8.0), (9.0, 11.0), (9.0, 11.0), (1.0, 0.5)],
+                               "Salary_INR double, prediction double")
+    ours = models.metrics(df).first()
+    for name in ("mae", "rmse", "r2"):
+        theirs = RegressionEvaluator(labelCol="Salary_INR", predictionCol="prediction", metricName=name).evaluate(df)
+        assert ours[name] == pytest.approx(theirs, rel=1e-12)
