@@ -18,9 +18,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -261,20 +259,49 @@ def draw_settings(space: dict, draws: int, seed: int = presets.SEED) -> list[dic
     return random.Random(seed).sample(grid, draws)
 
 
+def _r2_from_mse(mse: float, n: int, sst: float) -> float:
+    if sst > 0:
+        return 1.0 - mse * n / sst
+    return 1.0 if mse == 0 else 0.0
+
+
 def random_search(spark: SparkSession, data_dir: str, space: dict, draws: int,
                   rows: DataFrame | None = None) -> tuple[list[dict], list[float], PipelineModel]:
-    """Score drawn settings by 3-fold mean R² (preprocessing refitted per fold), refit the best."""
+    """Score drawn settings by 3-fold mean R² (preprocessing refitted per fold), refit the best.
+
+    Boosting is sequential and deterministic here (no subsampling), so a model
+    with R rounds contains every shorter model as its first trees. Settings
+    that differ only in rounds therefore share one fit per fold at the largest
+    drawn round count, and ``evaluateEachIteration`` on the held-out fold gives
+    the squared error, hence R², after every round. Fold fits run concurrently.
+    """
     n_skills = len(load_vocabulary(spark, data_dir))
     tuning = tuning_sample_rows(spark, data_dir) if rows is None else rows
-    data = _model_input(fold_rows(spark, data_dir, rows=tuning), n_skills)
+    data = _model_input(fold_rows(spark, data_dir, rows=tuning), n_skills).checkpoint(eager=True)
     settings = draw_settings(space, draws)
-    gbt = models.boosted_trees(1, 1, 0.1)
-    grid = [{gbt.maxIter: s["rounds"], gbt.maxDepth: s["depth"], gbt.stepSize: s["rate"]} for s in settings]
-    cv = CrossValidator(estimator=models.pipeline(gbt, n_skills), estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(labelCol=models.LABEL, metricName="r2"),
-                        foldCol="fold", parallelism=SEARCH_PARALLELISM, seed=presets.SEED)
-    fitted = cv.fit(data)
-    return settings, list(fitted.avgMetrics), fitted.bestModel
+    longest: dict[tuple, int] = {}
+    for st in settings:
+        key = (st["depth"], st["rate"])
+        longest[key] = max(longest.get(key, 0), st["rounds"])
+
+    def fit_fold(job: tuple) -> tuple:
+        (depth, rate), fold = job
+        train, held = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        prep = Pipeline(stages=models.preprocessing_stages(n_skills)).fit(train)
+        gbt = models.boosted_trees(longest[(depth, rate)], depth, rate).fit(prep.transform(train))
+        held_prepared = prep.transform(held)
+        stats = held.agg(F.count("*").alias("n"), (F.var_pop(models.LABEL) * F.count("*")).alias("sst")).first()
+        mse = gbt.evaluateEachIteration(held_prepared, "squared")
+        return (depth, rate), fold, [_r2_from_mse(m, stats["n"], stats["sst"] or 0.0) for m in mse]
+
+    jobs = [(key, f) for key in longest for f in range(presets.NUM_FOLDS)]
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:
+        curves = {(key, f): r2s for key, f, r2s in pool.map(fit_fold, jobs)}
+    scores = [sum(curves[((st["depth"], st["rate"]), f)][st["rounds"] - 1] for f in range(presets.NUM_FOLDS))
+              / presets.NUM_FOLDS for st in settings]
+    best = settings[max(range(len(scores)), key=lambda i: (scores[i], -i))]
+    refit = models.pipeline(models.boosted_trees(best["rounds"], best["depth"], best["rate"]), n_skills).fit(data)
+    return settings, scores, refit
 
 
 def _search_table(spark: SparkSession, settings: list[dict], scores: list[float]) -> DataFrame:

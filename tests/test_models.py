@@ -73,3 +73,23 @@ def test_metrics_agree_with_mllib_evaluator(spark):
     for name in ("mae", "rmse", "r2"):
         theirs = RegressionEvaluator(labelCol="Salary_INR", predictionCol="prediction", metricName=name).evaluate(df)
         assert ours[name] == pytest.approx(theirs, rel=1e-12)
+
+
+def test_shorter_boosting_runs_are_prefixes_of_longer_ones(spark, small_dir):
+    folds = training._model_input(training.fold_rows(spark, small_dir), 15).checkpoint(eager=True)
+    train, held = folds.where(F.col("fold") != 0), folds.where(F.col("fold") == 0)
+    prep = PipelineModel(stages=models.pipeline(models.boosted_trees(1, 2, 0.1), 15).fit(train).stages[:-1])
+    prepared_train, prepared_held = prep.transform(train), prep.transform(held)
+    long_model = models.boosted_trees(6, 3, 0.1).fit(prepared_train)
+    short_model = models.boosted_trees(3, 3, 0.1).fit(prepared_train)
+    per_round = long_model.evaluateEachIteration(prepared_held, "squared")
+    short = short_model.transform(prepared_held)
+    mse = short.agg(F.avg((F.col("Salary_INR") - F.col("prediction")) ** 2)).first()[0]
+    assert per_round[2] == pytest.approx(mse, rel=1e-9)
+
+
+def test_search_returns_every_draw_and_a_refitted_best(spark, small_dir):
+    space = {"rounds": [2, 4], "depth": [2], "rate": [0.1]}
+    settings, scores, best = training.random_search(spark, small_dir, space, 2)
+    assert len(settings) == len(scores) == 2
+    assert best.stages[-1].getNumTrees == settings[max(range(2), key=lambda i: (scores[i], -i))]["rounds"]
