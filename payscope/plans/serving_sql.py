@@ -189,3 +189,40 @@ PAY_MODEL_RESIDUALS_BY_CITY_SQL = "WITH " + SCORED_CLEAN_CTE + """
 SELECT model_id, Location, count(*) AS row_count, avg(Salary_INR - prediction) AS mean_residual,
        avg(abs(Salary_INR - prediction)) AS mae
 FROM sc GROUP BY model_id, Location"""
+
+SALARY_PREDICTION_RANGE_SQL = "WITH " + SCORED_REQUESTS_CTE + """,
+f AS (SELECT request_id, greatest(raw_score, 300000) AS s, mae FROM scored)
+SELECT request_id, s AS salary_inr, s - mae AS low_inr, s + mae AS high_inr,
+       s / 100000 AS salary_lpa, (s - mae) / 100000 AS low_lpa, (s + mae) / 100000 AS high_lpa
+FROM f"""
+
+MISSING_SKILLS_SQL = "WITH " + SCORED_REQUESTS_CTE + """
+SELECT x.request_id,
+       coalesce((SELECT list(v.skill ORDER BY v.skill_pos) FROM skill_vocabulary v
+                 WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.request_id = x.request_id AND h.s = v.skill)),
+                []) AS missing
+FROM valid x"""
+
+REQUEST_FEATURE_FLAGS_SQL = "WITH " + SCORED_REQUESTS_CTE + """
+SELECT x.request_id, x.Job_Title, x.Location, x.Education_Level, x.Experience_Years,
+       (SELECT list(CASE WHEN EXISTS (SELECT 1 FROM held h WHERE h.request_id = x.request_id AND h.s = v.skill)
+                         THEN 1 ELSE 0 END ORDER BY v.skill_pos) FROM skill_vocabulary v) AS skill_flags
+FROM valid x"""
+
+RECOMMENDATION_LEADERBOARD_SQL = "WITH " + SCORED_REQUESTS_CTE + """,
+agg AS (SELECT t.skill, count(*) FILTER (WHERE rn = 1) AS times_rank1, count(*) FILTER (WHERE rn = 2) AS times_rank2,
+               count(*) FILTER (WHERE rn = 3) AS times_rank3, count(*) AS total, avg(gain) AS mean_gain
+        FROM top3 t GROUP BY t.skill)
+SELECT a.skill, a.times_rank1, a.times_rank2, a.times_rank3, a.total, a.mean_gain,
+       CAST(row_number() OVER (ORDER BY a.total DESC, v.skill_pos) AS INTEGER) AS position
+FROM agg a JOIN skill_vocabulary v ON v.skill = a.skill"""
+
+SELECT_BEST_MODEL_SQL = "WITH " + SCORED_CLEAN_CTE + """,
+m AS (SELECT model_id, avg(abs(Salary_INR - prediction)) AS mae,
+             CASE WHEN var_pop(Salary_INR) > 0
+                  THEN 1 - sum((Salary_INR - prediction) * (Salary_INR - prediction)) / (var_pop(Salary_INR) * count(*))
+                  WHEN sum(abs(Salary_INR - prediction)) = 0 THEN 1.0 ELSE 0.0 END AS r2
+      FROM sc GROUP BY model_id),
+ranked AS (SELECT m.*, row_number() OVER (ORDER BY m.r2 DESC, m.model_id) AS rn FROM m)
+SELECT r.model_id, p.model_name, r.mae, r.r2
+FROM ranked r JOIN pay_models p USING (model_id) WHERE r.rn = 1"""
