@@ -226,3 +226,32 @@ m AS (SELECT model_id, avg(abs(Salary_INR - prediction)) AS mae,
 ranked AS (SELECT m.*, row_number() OVER (ORDER BY m.r2 DESC, m.model_id) AS rn FROM m)
 SELECT r.model_id, p.model_name, r.mae, r.r2
 FROM ranked r JOIN pay_models p USING (model_id) WHERE r.rn = 1"""
+
+_LATEST_CLEAN_CTE = CLEANED_RECORDS_CTE.replace(
+    "FROM salary_records)", "FROM (SELECT DISTINCT ON (profile_id) * FROM salary_records "
+                            "ORDER BY profile_id, submitted_at DESC) s)", 1)
+
+PROFILE_SKILL_ADVICE_SQL = "WITH " + _LATEST_CLEAN_CTE + """,
+dm AS (SELECT * FROM pay_models WHERE is_deployed),
+w AS (SELECT kind, term, weight FROM pay_model_terms WHERE model_id = (SELECT model_id FROM dm)),
+held AS (SELECT c.profile_id, v.skill FROM clean c, skill_vocabulary v
+         WHERE contains(lower(c.Skills), lower(v.skill))),
+base AS (
+  SELECT c.profile_id,
+         dm.intercept + dm.per_year * c.Experience_Years + dm.per_year_sq * c.Experience_Years * c.Experience_Years
+         + coalesce((SELECT weight FROM w WHERE kind = 'title' AND term = c.Job_Title), 0)
+         + coalesce((SELECT weight FROM w WHERE kind = 'location' AND term = c.Location), 0)
+         + coalesce((SELECT weight FROM w WHERE kind = 'education' AND term = c.Education_Level), 0)
+         + coalesce((SELECT sum(w.weight) FROM held h JOIN w ON w.kind = 'skill' AND w.term = h.skill
+                     WHERE h.profile_id = c.profile_id), 0) AS raw
+  FROM clean c CROSS JOIN dm),
+gains AS (
+  SELECT b.profile_id, v.skill, v.skill_pos,
+         greatest(b.raw + coalesce(ws.weight, 0), 300000) - greatest(b.raw, 300000) AS gain
+  FROM base b CROSS JOIN skill_vocabulary v
+  LEFT JOIN w ws ON ws.kind = 'skill' AND ws.term = v.skill
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.profile_id = b.profile_id AND h.skill = v.skill))
+SELECT profile_id, CAST(rn AS INTEGER) AS rank, skill, gain
+FROM (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY gain DESC, skill_pos) AS rn
+      FROM gains WHERE gain > 1000)
+WHERE rn <= 3"""

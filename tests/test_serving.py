@@ -25,6 +25,7 @@ CASES = [
     (pay_models, "regression_metrics", "REGRESSION_METRICS_SQL"),
     (pay_models, "pay_model_residuals_by_city", "PAY_MODEL_RESIDUALS_BY_CITY_SQL"),
     (pay_models, "select_best_model", "SELECT_BEST_MODEL_SQL"),
+    (pay_models, "profile_skill_advice", "PROFILE_SKILL_ADVICE_SQL"),
     (serving, "salary_prediction_range", "SALARY_PREDICTION_RANGE_SQL"),
     (serving, "missing_skills", "MISSING_SKILLS_SQL"),
     (serving, "request_feature_flags", "REQUEST_FEATURE_FLAGS_SQL"),
