@@ -44,8 +44,8 @@ def assign_segments(weighted: DataFrame, keys: list[str], sizes: list[int], seed
     """
     total = sum(sizes)
     h = seeded_hash(keys, seed, salt)
-    n_keys = weighted.count()
-    bits = min(MAX_BUCKET_BITS, max(MIN_BUCKET_BITS, math.ceil(math.log2(max(n_keys, 1) / KEYS_PER_BUCKET + 1))))
+    # Every key weighs at least one, so the total weight bounds the key count.
+    bits = min(MAX_BUCKET_BITS, max(MIN_BUCKET_BITS, math.ceil(math.log2(max(total, 1) / KEYS_PER_BUCKET + 1))))
     with_b = weighted.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - bits))
     hist = sorted((r["_b"], r["w"]) for r in with_b.groupBy("_b").agg(F.sum(weight).alias("w")).collect())
     got = sum(w for _, w in hist)
