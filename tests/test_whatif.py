@@ -1,6 +1,5 @@
 """What-if scoring with a fixed linear model, so every answer is exact."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from payscope.operators import scoring
