@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.operators import scoring
+from payscope.operators import models, scoring
 from payscope.operators.cleaning import fit_cleaning
 from payscope.operators.versions import latest_versions
 from payscope.plans.skills import flagged_records
@@ -45,18 +45,7 @@ def score_clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R² of each published pay model against cleaned salaries."""
-    return metrics_by(_scored_rows(spark, data_dir, []), ["model_id"])
-
-
-def metrics_by(scored: DataFrame, keys: list[str], label: str = "Salary_INR", residual: str = "residual") -> DataFrame:
-    """n, MAE, RMSE and R² (1 - SSres/SStot; 1 or 0 for a constant label) per group."""
-    r = F.col(residual)
-    agg = scored.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.avg(F.abs(r)).alias("mae"), F.avg(r * r).alias("_mse"),
-        F.sum(r * r).alias("_ssr"), (F.var_pop(label) * F.count("*")).alias("_sst"))
-    r2 = (F.when(F.col("_sst") > 0, 1 - F.col("_ssr") / F.col("_sst"))
-          .when(F.col("_ssr") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return agg.select(*keys, "n", "mae", F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
+    return models.metrics(_scored_rows(spark, data_dir, []), ["model_id"])
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
