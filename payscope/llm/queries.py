@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, mixing, secret_scan, url_filter
+from payscope.llm import bpe, mixing, secret_scan, simhash, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's address, with the rule that gave it."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document id of its near-duplicate group."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
