@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, mixing, secret_scan, simhash, url_filter
+from payscope.llm import bpe, language, mixing, secret_scan, simhash, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -52,3 +52,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.fit_language_model(docs.where(~held_out))
+    found = language.predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
