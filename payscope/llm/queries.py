@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, language, mixing, secret_scan, simhash, url_filter
+from payscope.llm import bpe, language, lattice_lm, mixing, secret_scan, simhash, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -61,3 +61,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     found = language.predict_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under word counts and under the subword model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = lattice_lm.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
