@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, language, lattice_lm, mixing, secret_scan, simhash, url_filter
+from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, secret_scan, simhash, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = lattice_lm.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and keep decision of every embedding among those with its label."""
+    return embedding_dedup.duplicate_vectors(read_table(spark, data_dir, "embeddings"))
