@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, secret_scan, simhash, url_filter
+from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, neighbours, secret_scan, simhash, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, group and keep decision of every embedding among those with its label."""
     return embedding_dedup.duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
