@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, neighbours, secret_scan, simhash, url_filter
+from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, neighbours, secret_scan, simhash, substring_dedup, url_filter
 from payscope.sources.tables import read_table
 
 
@@ -79,3 +79,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth embedding."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of the words kept."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
