@@ -2,19 +2,22 @@
 
 A window is a number of consecutive words of one document. Every word that lies in a
 window which also starts earlier (in a document with a smaller id, or further up in
-the same one) is removed. Three Spark steps find these windows:
+the same one) is removed. Four Spark steps find these windows:
 
 1. Recompression (see ``recompression``) gives each window a name from its inside.
-   Names that occur once in the corpus rule out a repeat.
-2. Windows whose name is shared are compared by 96-bit hashes of their words, and all
-   but the earliest of equal ones are marked.
-3. Marked words are taken out.
+   Neighbouring windows named after the same place form a stretch of words.
+2. Stretches meet by name. A name that occurs once rules out a repeat, and of equal
+   stretches all but the earliest are repeats as a whole.
+3. Where one name has different stretches, their windows are compared one by one, by
+   96-bit hashes of their words.
+4. The words of all repeated windows are taken out.
 
 Before each shuffle a task merges what its own texts share, so a passage that very
 many documents hold costs a row per task, not one per document.
 
-A document is known by its ``doc_id``, and by a hash of its text should the id repeat;
-rows equal in both are one document. Null ids sort first. Null text has no words.
+A document is known by its ``doc_id`` and, in tables where ids repeat, by a hash of its
+text as well; rows equal in both are one document. Null ids sort first. Null text has
+no words.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.bpe import text_chunks
-from payscope.llm.recompression import Words, mixed, window_anchors, window_hashes
+from payscope.llm.recompression import WORD_BASES, RangeHash, Words, mixed, window_anchors, window_hashes
 from payscope.llm.storage import written
 
 WINDOW_WORDS = 20
@@ -41,11 +44,27 @@ def _merged_ranges(text: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[
     return text[starts], at[starts], np.add.reduceat(size, starts) if len(starts) else size
 
 
-def _named_ranges(docs: DataFrame, window: int) -> DataFrame:
-    """Ranges of windows with the name they share: name, doc_id, tag, at, size, known.
+def _places(batch: pa.RecordBatch, part: slice, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Numbers that order word positions by document, then position."""
+    ids, tags = (batch.column(c)[part.start : part.stop].to_pylist() for c in ("doc_id", "tag"))
+    keys = [(i is not None, i or 0, t) for i, t in zip(ids, tags)]
+    rank = {k: n for n, k in enumerate(sorted(set(keys)))}
+    return np.array([rank[k] for k in keys], np.int64)[owner] << 32 | at
 
-    ``known`` ranges are already shared within their task; rows of size 0 only tell
-    that their name is.
+
+def _first_and_later(first: np.ndarray, second: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows equal in both hashes: one with the smallest place, and all with larger places."""
+    order = np.lexsort((place, second, first))
+    a, b, c = first[order], second[order], place[order]
+    group = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
+    later = order[c > np.repeat(c[group], np.diff(np.r_[group, len(c)]))]
+    return order[group], later[np.argsort(place[later], kind="stable")]
+
+
+def _stretches(docs: DataFrame, window: int) -> DataFrame:
+    """Stretches of windows: name, content, doc_id, tag, at (first window), size, known.
+
+    ``known`` rows are ranges of windows that repeat earlier ones of the same task.
     """
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,52 +77,40 @@ def _named_ranges(docs: DataFrame, window: int) -> DataFrame:
                 runs = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)])
                 size = np.diff(np.r_[runs, len(start)])
                 start, key = start[runs], key[runs]
+                content = RangeHash(words.names, WORD_BASES[1]).of(start, start + size - 1 + window)
                 text = np.searchsorted(words.first, start, "right") - 1
                 at = start - words.first[text]
-                _, first, same, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-                shared = times[same] > 1
-                known = _merged_ranges(text[shared], at[shared], size[shared])
-                tell = first[times > 1]
-                spread = mixed(known[0].astype(np.uint64) + key[:1])
-                names = np.r_[key[~shared], spread, key[tell]].view(np.int64)
-                owner = np.r_[text[~shared], known[0], text[tell]]
-                rows = pa.array(owner + part.start)
+                first, later = _first_and_later(key, content, _places(batch, part, text, at))
+                known = _merged_ranges(text[later], at[later], size[later])
+                n, spread = len(known[0]), mixed(known[0].astype(np.uint64) + key[:1])
+                rows = pa.array(np.r_[text[first], known[0]] + part.start)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(names), batch.column("doc_id").take(rows), batch.column("tag").take(rows),
-                    pa.array(np.r_[at[~shared], known[1], at[tell]].astype(np.int32)),
-                    pa.array(np.r_[size[~shared], known[2], 0 * tell].astype(np.int32)),
-                    pa.array(np.r_[np.zeros((~shared).sum(), bool), np.ones(len(spread) + len(tell), bool)])],
-                    ["name", "doc_id", "tag", "at", "size", "known"])
+                    pa.array(np.r_[key[first], spread].view(np.int64)),
+                    pa.array(np.r_[content[first], np.zeros(n, np.uint64)].view(np.int64)),
+                    batch.column("doc_id").take(rows), batch.column("tag").take(rows),
+                    pa.array(np.r_[at[first], known[1]].astype(np.int32)),
+                    pa.array(np.r_[size[first], known[2]].astype(np.int32)),
+                    pa.array(np.r_[np.zeros(len(first), bool), np.ones(n, bool)])],
+                    ["name", "content", "doc_id", "tag", "at", "size", "known"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(name, f"name long, doc_id {id_type}, tag int, at int, size int, known boolean")
+    return docs.mapInArrow(name, f"name long, content long, doc_id {id_type}, tag int, at int, size int, known boolean")
 
 
 def _earlier_windows(candidates: DataFrame, window: int) -> DataFrame:
     """Hashes of candidate windows: a row for the earliest of equal ones in a task, ranges for the others."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, tags = (batch.column(c).to_pylist() for c in ("text", "doc_id", "tag"))
-            ranges = batch.column("ranges").to_pylist()
+            texts, ranges = batch.column("text").to_pylist(), batch.column("ranges").to_pylist()
             for part in text_chunks(texts, CHUNK_CHARS):
                 words = Words.of([t.encode() for t in texts[part]])
                 owner = np.repeat(np.arange(len(words.first) - 1), [sum(r["size"] for r in x) for x in ranges[part]])
                 at = np.array([i for x in ranges[part] for r in x for i in range(r["at"], r["at"] + r["size"])], np.int64)
                 first, second = window_hashes(words, words.first[owner] + at, window)
-                keys = [(i is not None, i, t) for i, t in zip(ids[part], tags[part])]
-                rank = {k: n for n, k in enumerate(sorted(set(keys)))}
-                place = np.array([rank[k] for k in keys])[owner] << 32 | at
-                order = np.lexsort((place, second, first))
-                a, b, c = first[order], second[order], place[order]
-                begins = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]
-                group = np.flatnonzero(begins)
-                later = c > np.repeat(c[group], np.diff(np.r_[group, len(c)]))
-                repeats = np.sort(order[later])
-                repeats = repeats[np.lexsort((at[repeats], owner[repeats]))]
-                known = _merged_ranges(owner[repeats], at[repeats], np.ones(len(repeats), np.int64))
-                firsts = order[group]
+                firsts, later = _first_and_later(first, second, _places(batch, part, owner, at))
+                known = _merged_ranges(owner[later], at[later], np.ones(len(later), np.int64))
                 rows = pa.array(np.r_[owner[firsts], known[0]] + part.start)
-                spread = mixed(known[0].astype(np.uint64) + first[:1]) if len(known[0]) else first[:0]
+                spread = mixed(known[0].astype(np.uint64) + first[:1])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.r_[first[firsts], spread].view(np.int64)),
                     pa.array(np.r_[second[firsts], np.zeros(len(spread), np.uint32)].view(np.int32)),
@@ -120,21 +127,25 @@ def _earlier_windows(candidates: DataFrame, window: int) -> DataFrame:
 def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """Documents with the array of their ranges."""
     each = ranges.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("at", "size")).alias("ranges"))
-    each = written(each, "window-ranges").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "ranges")
+    each = each.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "ranges")
     return docs.join(each, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), how).drop("_id", "_tag")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and ``kept``, the remaining words joined by spaces."""
-    texts = docs.select("doc_id", F.hash("text").alias("tag"), "text")
-    named = _named_ranges(texts, window)
-    same_name = Window.partitionBy("name")
-    shared = named.withColumn("shared", F.max("known").over(same_name) | (F.count("*").over(same_name) > 1))
-    candidates = _with_ranges(texts, shared.where("shared and size > 0").select("doc_id", "tag", "at", "size"), "inner")
-    found = _earlier_windows(candidates, window)
-    order = Window.partitionBy("h1", "h2").orderBy("doc_id", "tag", "at")
-    repeated = found.withColumn("rank", F.rank().over(order)).where("rank > 1 or size > 0")
-    marked = _with_ranges(texts, repeated.select("doc_id", "tag", "at", F.greatest("size", F.lit(1)).alias("size")), "left")
+    repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
+    tag = F.lit(0) if repeated_ids.isEmpty() else F.hash("text")
+    texts = docs.select("doc_id", tag.alias("tag"), "text")
+    same_name, place = Window.partitionBy("name"), ["doc_id", "tag", "at"]
+    met = _stretches(texts, window).repartition("name")
+    met = met.withColumn("rank", F.rank().over(Window.partitionBy("name", "content").orderBy(*place)))
+    met = met.withColumn("differ", F.min("content").over(same_name) != F.max("content").over(same_name))
+    met = met.withColumn("repeats", F.col("known") | (F.col("rank") > 1)).where("repeats or differ")
+    met = written(met.select(*place, "size", "repeats"), "shared-stretches")
+    found = _earlier_windows(_with_ranges(texts, met.where("not repeats"), "inner"), window)
+    found = found.withColumn("rank", F.rank().over(Window.partitionBy("h1", "h2").orderBy(*place)))
+    single = found.where("rank > 1 or size > 0").select(*place, F.greatest("size", F.lit(1)).alias("size"))
+    marked = _with_ranges(texts, met.where("repeats").select(*place, "size").union(single), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
