@@ -90,9 +90,9 @@ def histogram(clean: DataFrame, value: str = "Salary_LPA", bins: int = 30) -> Da
 def density_curve(clean: DataFrame, value: str = "Salary_LPA", points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points, scaled to a ``bins``-bin histogram.
 
-    Bandwidth is Scott's rule on the sample standard deviation. Each row adds
-    its kernel value to every grid point; the per-point sums are combined map
-    side, so only ``points`` partial sums per task are shuffled.
+    Bandwidth is Scott's rule on the sample standard deviation. Rows are counted
+    by value first. Each distinct value then adds its kernel, times its count, to
+    every grid point; the per-point sums are combined map side.
     """
     s = clean.agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s"),
                   F.min(value).alias("lo"), F.max(value).alias("hi")).first()
@@ -103,9 +103,10 @@ def density_curve(clean: DataFrame, value: str = "Salary_LPA", points: int = 200
     h = sd * n ** (-0.2)
     step = (hi - lo) / (points - 1)
     g = F.lit(lo) + F.col("j") * F.lit(step)
-    grid = clean.where(F.col(value).isNotNull()).select(F.col(value).alias("x"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
+    values = clean.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("x")).agg(F.count("*").alias("c"))
+    grid = values.select("x", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     z = (g - F.col("x")) / F.lit(h)
-    sums = grid.groupBy("j").agg(F.sum(F.exp(-0.5 * z * z)).alias("k"))
+    sums = grid.groupBy("j").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
     norm = 1.0 / (math.sqrt(2 * math.pi) * n * h)
     return sums.select(
         F.col("j").cast("int").alias("point_index"),

@@ -112,7 +112,12 @@ def random_forest(num_trees: int = presets.RANDOM_FOREST["num_trees"],
 
 
 def boosted_trees(rounds: int, depth: int, rate: float) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate,
+    """Boosted trees that add ``rate`` times a fit of the residuals each round.
+
+    MLlib fits later trees to the squared loss's gradient, twice the residual, so
+    its step is half the rate.
+    """
+    return GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate / 2,
                         lossType="squared", maxBins=presets.TREE_MAX_BINS, seed=presets.SEED,
                         featureSubsetStrategy="all", checkpointInterval=10)
 

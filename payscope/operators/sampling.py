@@ -92,6 +92,6 @@ def expand_copies(df: DataFrame, count: str = "_n", chunk: int = EXPANSION_CHUNK
     pieces = df.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(count) - 1) / chunk).cast("long"))))
     pieces = pieces.withColumn("_len", F.least(F.lit(chunk), F.col(count) - F.col("_c") * chunk))
     if biggest > chunk:
-        pieces = pieces.repartition("_c")
+        pieces = pieces.repartition("_c", F.xxhash64(*df.columns))
     out = pieces.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len").cast("long"))).alias("_i"))
     return out.drop("_c", "_len", "_i")

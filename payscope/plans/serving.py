@@ -48,8 +48,18 @@ def _valid_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scorin
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's violations of the form's limits and whether it is valid."""
-    return validated_requests(spark, data_dir).select("request_id", "violations", "is_valid")
+    """Each request's violations of the form's limits and whether it is valid.
+
+    Invalid requests are also written to a quarantine table with their violations.
+    """
+    checked = validated_requests(spark, data_dir)
+    _quarantine(checked, f"{scratch_path(spark, 'validated-requests')}/quarantine")
+    return checked.select("request_id", "violations", "is_valid")
+
+
+def _quarantine(checked: DataFrame, path: str) -> None:
+    invalid = checked.where(~F.col("is_valid")).select("request_id", "requested_at", "violations")
+    invalid.write.mode("overwrite").parquet(path)
 
 
 def request_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +124,15 @@ def top_skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Floored salary, ±MAE range and top three recommendations for each valid request."""
+    """Floored salary, ±MAE range and top three recommendations for each valid request.
+
+    Writes them, and the invalid requests with their violations, and returns the stored rows.
+    """
+    return spark.read.parquet(run_score_request_batch(spark, data_dir)["scored"])
+
+
+def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request scored with the deployed pay model."""
     scored, scorer, mae = _valid_scored(spark, data_dir)
     return score_batch_rows(scoring.uplift_candidates(scored, scorer), mae)
 
@@ -134,10 +152,8 @@ def run_score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     to ``scored``. Returns the two paths.
     """
     out_dir = out_dir or scratch_path(spark, "score-request-batch")
-    validated = validated_requests(spark, data_dir)
-    validated.where(~F.col("is_valid")).select("request_id", "requested_at", "violations") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    score_request_batch(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    _quarantine(validated_requests(spark, data_dir), f"{out_dir}/quarantine")
+    scored_requests(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/scored")
     return {"scored": f"{out_dir}/scored", "quarantine": f"{out_dir}/quarantine"}
 
 

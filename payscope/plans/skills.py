@@ -47,7 +47,7 @@ def skill_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _per_skill(agg, vocab, ["flagged"])
     return rows.select(F.col("skill_pos").cast("int").alias("skill_pos"), "skill",
                        F.coalesce(F.col("flagged"), F.lit(0)).cast("long").alias("flagged_rows"),
-                       (F.coalesce(F.col("flagged"), F.lit(0)) / F.col("_n")).alias("share"))
+                       F.try_divide(F.coalesce(F.col("flagged"), F.lit(0)), F.col("_n")).alias("share"))
 
 
 def skill_token_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,20 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows flagging both skills of each vocabulary pair, their share and lift."""
+    """Rows flagging both skills of each vocabulary pair, their share and lift.
+
+    Rows are first counted by their whole set of flags; pairs are then counted
+    on those few sets.
+    """
     flagged, vocab = flagged_records(spark, data_dir)
     f = F.col("skill_flags")
     pairs = list(combinations(range(len(vocab)), 2))
-    agg = flagged.agg(
-        F.count("*").alias("_n"),
-        *[F.sum(f[i]).alias(f"s_{i}") for i in range(len(vocab))],
-        *[F.count_if((f[i] == 1) & (f[j] == 1)).alias(f"p_{i}_{j}") for i, j in pairs])
+    sets = flagged.groupBy("skill_flags").agg(F.count("*").alias("rows"))
+    rows = F.col("rows")
+    agg = sets.agg(
+        F.sum(rows).alias("_n"),
+        *[F.sum(f[i] * rows).alias(f"s_{i}") for i in range(len(vocab))],
+        *[F.sum(f[i] * f[j] * rows).alias(f"p_{i}_{j}") for i, j in pairs])
     entries = [F.struct(F.lit(vocab[i]).alias("skill_a"), F.lit(vocab[j]).alias("skill_b"),
                         F.col(f"p_{i}_{j}").alias("both"), F.col(f"s_{i}").alias("na"), F.col(f"s_{j}").alias("nb"),
                         F.col("_n").alias("n")) for i, j in pairs]

@@ -26,7 +26,7 @@ from payscope import presets
 from payscope.operators import models, scoring
 from payscope.operators.sampling import assign_segments, collapse_copies, expand_copies
 from payscope.plans.skills import flagged_records
-from payscope.sources.storage import checkpoint_root, path_exists, read_text, write_text
+from payscope.sources.storage import checkpoint_root, path_exists, read_text, scratch_path, write_text
 from payscope.sources.tables import load_category_rules, load_vocabulary
 
 KEY = ["profile_id", "submitted_at"]
@@ -220,6 +220,11 @@ def _named_regressors(spark: SparkSession, data_dir: str) -> dict:
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of four regressors, from the stored metrics table."""
+    return spark.read.parquet(run_compare_regressors(spark, data_dir, scratch_path(spark, "regressor-metrics")))
+
+
+def regressor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test MAE, RMSE and R² of four regressors fitted on one seeded 80/20 split."""
     n_train = _train(spark, data_dir).count()
     n_test = _test(spark, data_dir).count()
@@ -502,5 +507,5 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir:
 
 def run_compare_regressors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the regressor comparison (test MAE, RMSE and R² per model) as a table."""
-    compare_regressors(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/regressor_metrics")
+    regressor_metrics(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/regressor_metrics")
     return f"{out_dir}/regressor_metrics"

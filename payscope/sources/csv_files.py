@@ -23,7 +23,7 @@ def read_survey_csv(spark: SparkSession, path: str, columns: list[str] = presets
     """Typed rows of headered CSV files at ``path`` (a file, folder or glob)."""
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
            .option("inferSchema", False).option("nullValue", "\u0000").option("emptyValue", "")
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("enforceSchema", False).csv(path))
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header at {path} lacks columns {missing}")

@@ -30,12 +30,13 @@ from payscope.operators import scoring
 from payscope.operators.describe import utc_day
 from payscope.plans.serving import score_batch_rows
 from payscope.sources.csv_lines import parse_upload_lines
-from payscope.sources.storage import list_names, scratch_path
+from payscope.sources.storage import is_folder, list_names, path_exists, scratch_path
 from payscope.sources.tables import (
     deployed_pay_model,
     load_category_rules,
     load_vocabulary,
     nan_to_null,
+    table_path,
 )
 
 RECORD_KEY = ["profile_id", "submitted_at"]
@@ -52,9 +53,10 @@ class StreamPaths:
 
 
 def _paths(spark: SparkSession, data_dir: str, table: str, purpose: str) -> StreamPaths:
-    root = scratch_path(spark, purpose)
-    return StreamPaths(source=data_dir, pattern=f"{table}.parquet", checkpoint=f"{root}/checkpoint",
-                       output=f"{root}/output")
+    """Fresh locations for one run over a table, which is a file or a folder of part files."""
+    root, path = scratch_path(spark, purpose), table_path(data_dir, table)
+    source, pattern = (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{table}.parquet")
+    return StreamPaths(source=source, pattern=pattern, checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
 def read_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
@@ -108,7 +110,8 @@ def _complete_to_table(result: DataFrame, target: str, checkpoint: str, name: st
 
 def latest_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete result written by ``_complete_to_table``."""
-    done = [int(n.split("=", 1)[1]) for n in list_names(spark, target) if n.startswith("batch=")]
+    done = [int(n.split("=", 1)[1]) for n in list_names(spark, target)
+            if n.startswith("batch=") and path_exists(spark, f"{target}/{n}/_SUCCESS")]
     if not done:
         raise RuntimeError(f"no result has been written under {target} yet")
     return spark.read.parquet(f"{target}/batch={max(done)}")
@@ -201,32 +204,35 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
-    """Parse uploaded CSV files as they arrive; each file is processed once.
+    """Parse uploaded CSV lines as they arrive; each (file_name, line_no) counts once.
 
-    Files already recorded by an earlier batch are skipped, so a file that
-    arrives again after a restart is not parsed twice. A replayed batch
-    rewrites its own folders (rows, quarantine and processed files).
+    An upload may be spread over several batches. Its header is stored when it
+    arrives, and lines that come before it wait in ``waiting`` for a later batch.
+    A replayed batch rewrites its own folders.
     """
-    lines = read_stream(spark, paths)
-    processed = f"{paths.output}/processed_files"
+    lines = read_stream(spark, paths).dropDuplicates(["file_name", "line_no"])
+    headers, waiting = f"{paths.output}/headers", f"{paths.output}/waiting"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [n for n in list_names(spark, processed)
-                   if n.startswith("batch=") and int(n.split("=", 1)[1]) < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{processed}/{n}" for n in earlier]).select("file_name")
-            batch = batch.join(F.broadcast(seen), "file_name", "left_anti")
+        if path_exists(spark, f"{waiting}/batch={batch_id - 1}"):
+            batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}/batch={batch_id - 1}"))
         batch = batch.persist()
-        parsed = parse_upload_lines(batch)
+        batch.where("line_no = 1").write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+        known = [f"{headers}/{n}" for n in list_names(spark, headers)
+                 if n.startswith("batch=") and int(n.split("=", 1)[1]) <= batch_id]
+        header = spark.read.schema(batch.schema).parquet(*known)
+        body = batch.where("line_no != 1")
+        body.join(header, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        needed = header.join(body, "file_name", "left_semi")
+        parsed = parse_upload_lines(body.join(header, "file_name", "left_semi").unionByName(needed))
         parsed.rows.write.mode("overwrite").parquet(f"{paths.output}/rows/batch={batch_id}")
         parsed.quarantine.write.mode("overwrite").parquet(f"{paths.output}/quarantine/batch={batch_id}")
-        batch.select("file_name").distinct().write.mode("overwrite").parquet(f"{processed}/batch={batch_id}")
         batch.unpersist()
 
     q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/uploads")
          .trigger(availableNow=True).queryName("csv_uploads").start())
     _await(q)
-    return {"rows": f"{paths.output}/rows", "quarantine": f"{paths.output}/quarantine", "processed": processed}
+    return {"rows": f"{paths.output}/rows", "quarantine": f"{paths.output}/quarantine", "waiting": waiting}
 
 
 def stream_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,16 @@ def test_expand_copies_in_chunks(spark):
     df = spark.createDataFrame([(1, 250_001), (2, 3)], "k long, _n long")
     counts = {r["k"]: r["count"] for r in expand_copies(df, chunk=100_000).groupBy("k").count().collect()}
     assert counts == {1: 250_001, 2: 3}
+
+
+def test_one_very_common_row_leaves_the_others_spread(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("k"), F.when(F.col("id") == 0, 250_000).otherwise(1).alias("_n"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, False)  # small partitions would be merged here
+    try:
+        out = expand_copies(rows)
+        assert out.count() == 269_999
+        per_task = [r["count"] for r in out.where("k > 0").groupBy(F.spark_partition_id()).count().collect()]
+        assert len(per_task) > 1 and max(per_task) < 15_000
+    finally:
+        spark.conf.unset(merging)

@@ -134,6 +134,29 @@ def test_csv_uploads_each_file_once_after_restart(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_upload_split_over_batches_and_restart_keeps_every_line(spark, small_dir):
+    from payscope.plans import ingest
+
+    source = tempfile.mkdtemp(prefix="run-src-")
+    t = pq.read_table(os.path.join(small_dir, "survey_csv_lines.parquet")).sort_by([("line_no", "descending")])
+    half = t.num_rows // 2  # most headers arrive with the second half
+    paths = _paths(source)
+    _write(source, 0, t.slice(0, half))
+    jobs.run_csv_uploads(spark, paths)
+    _write(source, 1, t.slice(half))
+    got = spark.read.parquet(jobs.run_csv_uploads(spark, paths)["rows"]).drop("batch")
+    want = ingest.ingest_survey_csv(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_stored_as_part_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-parts-")
+    for table, parts in (("salary_records", 3), ("survey_csv_lines", 3), ("category_rules", 1)):
+        read_table(spark, small_dir, table).repartition(parts).write.parquet(f"{folder}/{table}.parquet")
+    for job in (jobs.stream_ingest_salary_records, jobs.stream_city_running_salary, jobs.stream_csv_uploads):
+        assert job(spark, folder).count() == job(spark, small_dir).count()
+
+
 def test_cleaning_and_scoring_plans_have_no_python_nodes(spark, small_dir):
     from payscope.plans import exploration
 
