@@ -49,7 +49,7 @@ LATER = (
 )
 NO_MERGE = np.int32(2**31 - 1)
 CHUNK_CHARS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 100_000
 
 

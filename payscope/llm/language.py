@@ -43,7 +43,7 @@ SEQUENCE_WORDS = 64
 RUN_WORDS = (4, 40)
 STEPS = 40
 CHUNK_CHARS = 8 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LETTERS = regex.compile(r"\p{L}+")
 
 
