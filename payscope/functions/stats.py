@@ -1,137 +1,78 @@
-"""Exact order statistics that hold up when one group holds most rows.
-
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which is fine for groups of bounded size but not for a group that holds
-a third of a very large table. ``exact_percentiles`` measures the largest group
-first: small groups use the in-memory aggregate; otherwise values are placed in
-a global sort order by range partitioning (which splits a hot group across many
-tasks), each row gets its exact position, and only the rows at the wanted
-positions are looked up. Both paths interpolate linearly at position
-``(n - 1) * p`` of the group's sorted values.
+"""Exact percentiles and ranks that hold up when one group or one value holds most rows.
+
+Equal values are counted first, so a common value costs one row. What is left is
+dealt into ranges of the wanted order. Totals of the ranges say where each one
+begins, and running sums inside them give every row's position, so no task holds
+a whole group. Percentiles interpolate linearly at position ``(n - 1) * p`` of a
+group's sorted values.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.sources.storage import checkpoint_root
 
-# Largest group whose distinct values an aggregation buffer may hold.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
 
-# Target rows per range partition when sorting globally.
-ROWS_PER_SORT_PARTITION = 2_000_000
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Add ``_part``: rows with a smaller one come first in the order of ``order_cols``.
 
-# Largest lookup table of wanted positions that is broadcast.
-MAX_BROADCAST_TARGETS = 2_000_000
+    The result is checkpointed to the shared checkpoint folder, so that a lost
+    executor cannot deal rows anew between the passes that follow.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
-def with_global_position(df: DataFrame, order_cols: list[str], total_rows: int | None = None) -> DataFrame:
+def with_global_position(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row in the order of ``order_cols``.
 
-    Rows are range-partitioned and sorted, then numbered inside each partition;
-    per-partition counts (one row per partition) turn the local numbers into
-    global ones. The numbered data is checkpointed to the shared checkpoint
-    folder, so a lost executor cannot renumber rows between the two passes.
     Rows that tie on every order column get consecutive positions in some order.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    if total_rows is None:
-        total_rows = df.count()
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total_rows / ROWS_PER_SORT_PARTITION))
-    numbered = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = numbered.groupBy("_pid").agg(F.count("*").alias("n"), F.min("_mid").alias("m0")).collect()
-    shift: list[Column] = []
-    running = 0
-    for r in sorted(counts, key=lambda r: r["_pid"]):
-        shift += [F.lit(r["_pid"]), F.lit(running - r["m0"])]
-        running += r["n"]
-    if not shift:
-        return numbered.withColumn("_pos", F.col("_mid"))
-    return numbered.withColumn("_pos", F.col("_mid") + F.element_at(F.create_map(*shift), F.col("_pid")))
-
-
-def exact_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: dict[str, float],
-    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
-    extra: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Per group of ``keys``, the exact p-quantiles of ``value`` (NULLs ignored).
-
-    Returns ``keys`` plus one double column per entry of ``probs``, plus one
-    column per ``extra`` aggregate (over all rows of the group), which the
-    in-memory path computes in the same aggregation.
-    """
-    extra = extra or {}
-    if not keys and extra:
-        grouped = exact_percentiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs, in_memory_limit, extra)
-        return grouped.drop("_all")
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    summary = v.groupBy(*keys).count().agg(
-        F.max("count").alias("biggest"), F.count("*").alias("groups"), F.sum("count").alias("rows")
-    ).first()
-    names = list(probs)
-    if summary["biggest"] is None or summary["biggest"] <= in_memory_limit:
-        q = F.percentile(F.col(value).cast("double"), [float(p) for p in probs.values()])
-        agg = df.groupBy(*keys).agg(q.alias("_q"), *[e.alias(n) for n, e in extra.items()])
-        return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], *extra)
-    found = _positional_percentiles(v, keys, probs, summary["rows"], summary["groups"])
-    if not extra:
-        return found
-    others = df.groupBy(*keys).agg(*[e.alias(n) for n, e in extra.items()])
-    joined = others.join(found, [others[k].eqNullSafe(found[k]) for k in keys], "left")
-    return joined.select(*[others[k] for k in keys], *[found[n] for n in names], *[others[n] for n in extra])
-
-
-def _positional_percentiles(v: DataFrame, keys: list[str], probs: dict[str, float], rows: int, groups: int) -> DataFrame:
-    pos = with_global_position(v, [*keys, "_v"], total_rows=rows)
-    bounds = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(n).alias("_name"), F.lit(float(p)).alias("_p")) for n, p in probs.items()])
-    targets = (
-        bounds.select(*keys, "_start", "_n", F.explode(wanted).alias("_t"))
-        .withColumn("_h", (F.col("_n") - 1) * F.col("_t._p"))
-        .withColumn("_lo", F.col("_start") + F.floor("_h"))
-        .withColumn("_hi", F.col("_start") + F.ceil("_h"))
-        .withColumn("_frac", F.col("_h") - F.floor("_h"))
-        .select(*keys, F.col("_t._name").alias("_name"), "_lo", "_hi", "_frac")
-    )
-    if groups * len(probs) <= MAX_BROADCAST_TARGETS:
-        targets = F.broadcast(targets)
-    lo = pos.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = pos.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    found = (
-        targets.join(lo, "_lo").join(hi, "_hi")
-        .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    )
-    return found.groupBy(*keys).agg(
-        *[F.first(F.when(F.col("_name") == n, F.col("_q")), ignorenulls=True).alias(n) for n in probs]
-    )
-
-
-def most_frequent_values(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
-    """Most frequent non-null value of each string column; ties go to the smallest.
-
-    One aggregation job for all columns: values are counted with map-side
-    combining, then the best (count, value) pair per column is kept. Strings
-    compare in binary order.
+    placed = in_ranges(df, order_cols)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").count().select(
+        F.col("_part").alias("_range"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    numbered = placed.withColumn("_own", own).join(F.broadcast(starts), F.col("_part") == F.col("_range"))
+    return numbered.withColumn("_pos", F.col("_start") + F.col("_own") - 1).drop("_part", "_range", "_start", "_own")
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                      rows: str | None = None, mean: str | None = None) -> DataFrame:
+    """Per group of ``keys``, the exact p-quantiles of ``value``; missing values are left out.
+
+    Returns ``keys`` and one double column per entry of ``probs``. ``rows`` and
+    ``mean`` name further columns for the number of values and their mean. Groups
+    without a value are absent.
     """
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], columns, "_f", "_v")
-    counts = long.where(F.col("_v").isNotNull()).groupBy("_f", "_v").count()
-    best = counts.groupBy("_f").agg(
-        F.min(F.struct((-F.col("count")).alias("neg"), F.col("_v").alias("v"))).alias("b")
-    ).collect()
-    found = {r["_f"]: r["b"]["v"] for r in best}
-    return {c: found.get(c) for c in columns}
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    placed = in_ranges(values.groupBy(*keys, "_v").agg(F.count("*").alias("_c")), [*keys, "_v"])
+
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_own")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_part").alias("_range"),
+        F.coalesce(F.sum("_own").over(before), F.lit(0)).alias("_start"), F.sum("_own").over(group).alias("_n"))
+    within = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = F.col("_part") == F.col("_range")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    spans = placed.withColumn("_upto", F.sum("_c").over(within)).join(totals, same)
+    end = F.col("_start") + F.col("_upto")
+
+    def value_at(position):
+        return F.max(F.when((position >= end - F.col("_c")) & (position < end), F.col("_v")))
+
+    found, out = [], []
+    for i, (name, p) in enumerate(probs.items()):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        found += [value_at(F.floor(position)).alias(f"_low{i}"), value_at(F.ceil(position)).alias(f"_high{i}")]
+        share = position - F.floor(position)
+        out.append((F.col(f"_low{i}") + share * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name))
+    out += [F.col("_n").alias(rows)] if rows else []
+    out += [(F.col("_sum") / F.col("_n")).alias(mean)] if mean else []
+    grouped = spans.groupBy(*keys).agg(
+        *found, F.sum(F.col("_c") * F.col("_v")).alias("_sum"), F.max("_n").alias("_n"))
+    return grouped.select(*keys, *out)

@@ -1,8 +1,8 @@
 """Cleaning of raw salary submissions.
 
 ``fit_cleaning`` learns the fill values over labelled rows (exact median
-experience, most frequent raw degree and city spellings) in two aggregation
-jobs; the resulting ``CleaningModel`` applies the whole cleaning as a single
+experience, most frequent raw degree and city spellings) in one aggregation
+job; the resulting ``CleaningModel`` applies the whole cleaning as a single
 projection: drop unlabelled rows, fill, canonicalise, add salary in lakhs.
 Fill values are learned before canonicalising, so raw spellings compete for the
 mode, and the model can be saved and reapplied to new raw tables.
@@ -13,12 +13,11 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope import presets
 from payscope.functions.rules import canonicalize_columns
-from payscope.functions.stats import exact_percentiles, most_frequent_values
 from payscope.sources.tables import CategoryRules, nan_to_null
 
 CLEAN_COLUMNS = [
@@ -50,67 +49,48 @@ class FillValues:
         return FillValues(**json.loads(text))
 
 
-# Distinct (column, value) pairs that may be resolved on the driver in one pass.
-MAX_FILL_HISTOGRAM = 200_000
-
-
 def learn_fill_values(labelled: DataFrame) -> FillValues:
     """Fill values over already-labelled rows, repeats counted each time.
 
     One aggregation counts every distinct experience value and every distinct
-    raw degree and city spelling (combined map side). When that histogram is
-    small, as it is for half-year experience values and category spellings,
-    the exact median and the modes are read from it directly; otherwise the
-    general exact-quantile and mode operators run.
+    raw degree and city spelling (combined map side). The exact median and the
+    modes come from those counts; equally frequent spellings go to the smallest.
     """
-    exp = nan_to_null("Experience_Years")
-    long = labelled.select(F.explode(F.array(
-        F.struct(F.lit("exp").alias("f"), F.lit(None).cast("string").alias("s"), exp.alias("d")),
-        F.struct(F.lit("edu").alias("f"), F.col("Education_Level").cast("string").alias("s"), F.lit(None).cast("double").alias("d")),
-        F.struct(F.lit("loc").alias("f"), F.col("Location").cast("string").alias("s"), F.lit(None).cast("double").alias("d")),
-    )).alias("e")).select("e.*").where(F.col("s").isNotNull() | F.col("d").isNotNull())
-    hist = long.groupBy("f", "s", "d").count().limit(MAX_FILL_HISTOGRAM + 1).collect()
-    if len(hist) <= MAX_FILL_HISTOGRAM:
-        return _fills_from_histogram(hist)
-    med = exact_percentiles(labelled.select(exp.alias("x")), [], "x", {"median": 0.5}).first()
-    modes = most_frequent_values(labelled, ["Education_Level", "Location"])
+    nothing = {"s": F.lit(None).cast("string"), "d": F.lit(None).cast("double")}
+
+    def entry(name: str, **given) -> Column:
+        return F.struct(F.lit(name).alias("f"), *[c.alias(k) for k, c in (nothing | given).items()])
+
+    counts = labelled.select(F.explode(F.array(
+        entry("experience", d=nan_to_null("Experience_Years")),
+        entry("education", s=F.col("Education_Level").cast("string")),
+        entry("location", s=F.col("Location").cast("string")),
+    )).alias("e")).select("e.*").where("s is not null or d is not null").groupBy("f", "s", "d").count()
+    fills = {r["f"]: r for r in counts.groupBy("f").agg(
+        F.percentile("d", 0.5, F.col("count")).alias("median"),
+        F.min(F.struct((-F.col("count")).alias("fewer"), "s"))["s"].alias("mode")).collect()}
     return FillValues(
-        median_experience=None if med is None else med["median"],
-        mode_education=modes["Education_Level"],
-        mode_location=modes["Location"],
+        median_experience=fills["experience"]["median"] if "experience" in fills else None,
+        mode_education=fills["education"]["mode"] if "education" in fills else None,
+        mode_location=fills["location"]["mode"] if "location" in fills else None,
     )
 
 
-def _fills_from_histogram(hist) -> FillValues:
-    def mode(field: str):
-        counts = [(r["count"], r["s"]) for r in hist if r["f"] == field]
-        if not counts:
-            return None
-        best = max(c for c, _ in counts)
-        return min(s.encode("utf-8") for c, s in counts if c == best).decode("utf-8")
-
-    values = sorted((r["d"], r["count"]) for r in hist if r["f"] == "exp")
-    n = sum(c for _, c in values)
-    median = None
-    if n:
-        def at(k: int) -> float:
-            seen = 0
-            for v, c in values:
-                seen += c
-                if k < seen:
-                    return v
-            return values[-1][0]
-
-        lo, hi = at((n - 1) // 2), at(n // 2)
-        median = lo if lo == hi else lo + 0.5 * (hi - lo)
-    return FillValues(median_experience=median, mode_education=mode("edu"), mode_location=mode("loc"))
-
-
 @dataclass(frozen=True)
 class CleaningModel:
     fills: FillValues
     rules: CategoryRules
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> "CleaningModel":
+        saved = json.loads(text)
+        groups = {field: [(canonical, tuple(words)) for canonical, words in rules]
+                  for field, rules in saved["rules"]["groups"].items()}
+        return CleaningModel(FillValues(**saved["fills"]), CategoryRules(groups, saved["rules"]["defaults"]))
+
     def fill(self, df: DataFrame) -> DataFrame:
         f = self.fills
         return df.withColumns({
@@ -120,10 +100,14 @@ class CleaningModel:
             "Skills": F.coalesce(F.col("Skills"), F.lit(f.default_skills)),
         })
 
+    def fill_and_canonicalize(self, df: DataFrame) -> DataFrame:
+        """Clean every row, labelled or not; all columns stay."""
+        return canonicalize_columns(self.fill(df), self.rules)
+
     def transform(self, raw: DataFrame) -> DataFrame:
         """Clean raw records: one output row per labelled input row."""
         labelled = drop_unlabelled(raw).withColumn("Salary_INR", nan_to_null("Salary_INR"))
-        out = canonicalize_columns(self.fill(labelled), self.rules)
+        out = self.fill_and_canonicalize(labelled)
         out = out.withColumn("Salary_LPA", F.col("Salary_INR") / presets.RUPEES_PER_LAKH)
         return out.select(*CLEAN_COLUMNS)
 

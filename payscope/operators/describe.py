@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from payscope.functions.stats import exact_percentiles, with_global_position
 from payscope.functions.text import split_tokens
 
-# Distinct result rows that may be ranked by one window in a single task.
-SINGLE_TASK_RANK_LIMIT = 1_000_000
-
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -35,20 +32,12 @@ def utc_month(ts: str | Column) -> Column:
 def dense_order_rank(df: DataFrame, keys: list[Column], name: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... by ascending ``keys`` over the whole table.
 
-    Express a descending order with a negated key. Small tables are ranked by
-    one window; larger ones by a distributed sort with exact global positions,
-    so no single task sorts everything. The input (usually an aggregate) is
-    persisted so that counting it and ranking it compute it once; a lost
-    block is recomputed from its deterministic lineage.
+    Express a descending order with a negated key. Rows are sorted in ranges, so
+    no single task sorts everything.
     """
-    df = df.persist()
-    n = df.count()
-    if n <= SINGLE_TASK_RANK_LIMIT:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)))
-    cols = df.columns
-    keyed = df.select("*", *[k.alias(f"_o{i}") for i, k in enumerate(keys)])
-    ranked = with_global_position(keyed, [f"_o{i}" for i in range(len(keys))], total_rows=n)
-    return ranked.select(*cols, (F.col("_pos") + 1).cast("int").alias(name))
+    order = [f"_o{i}" for i in range(len(keys))]
+    keyed = df.select("*", *[k.alias(o) for k, o in zip(keys, order)])
+    return with_global_position(keyed, order).select(*df.columns, (F.col("_pos") + 1).cast("int").alias(name))
 
 
 def group_mean_ranked(clean: DataFrame, key: str, value: str = "Salary_LPA") -> DataFrame:

@@ -12,13 +12,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.stats import with_global_position
+from payscope.functions.stats import in_ranges
 from payscope.sources.storage import list_names, path_exists
 from payscope.sources.tables import nan_to_null
 
-# Versions of one profile that a single window task may hold.
-SINGLE_TASK_VERSION_LIMIT = 1_000_000
-
 KEY = ["profile_id", "submitted_at"]
 
 
@@ -86,26 +83,20 @@ def _changes(cur_prev: DataFrame) -> DataFrame:
 def version_changes(records: DataFrame) -> DataFrame:
     """One row per version after a profile's first: what changed since the previous one.
 
-    Copies are collapsed first. When every profile has a bounded number of
-    versions the previous version comes from a window per profile; otherwise
-    rows are placed in global (profile_id, submitted_at) order and each row is
-    joined to the row just before it, which spreads a hot profile over many
-    tasks.
+    Copies are collapsed first. Versions are then dealt into ranges of
+    (profile_id, submitted_at), so that a profile with very many of them is spread
+    over tasks. The first version of a range follows the last one of the range before.
     """
-    cols = ["profile_id", "submitted_at", "Salary_INR", "Experience_Years", "Skills"]
+    cols = [*KEY, "Salary_INR", "Experience_Years", "Skills"]
     distinct = records.select(*cols).withColumns({
         "Salary_INR": nan_to_null("Salary_INR"), "Experience_Years": nan_to_null("Experience_Years"),
     }).dropDuplicates(KEY)
-    sizes = distinct.groupBy("profile_id").count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
-    if sizes["m"] is None:
-        return _changes(distinct.select(*cols, *[F.lit(None).alias(f"prev_{c}") for c in cols[1:]]).limit(0))
-    prev_cols = cols[1:]
-    if sizes["m"] <= SINGLE_TASK_VERSION_LIMIT:
-        w = Window.partitionBy("profile_id").orderBy("submitted_at")
-        lagged = distinct.select(*cols, *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev_cols])
-        return _changes(lagged.where(F.col("prev_submitted_at").isNotNull()))
-    placed = with_global_position(distinct, KEY, total_rows=sizes["n"])
-    prev = placed.select((F.col("_pos") + 1).alias("_pos"), F.col("profile_id").alias("_prev_pid"),
-                         *[F.col(c).alias(f"prev_{c}") for c in prev_cols])
-    joined = placed.join(prev, "_pos").where(F.col("_prev_pid") == F.col("profile_id"))
-    return _changes(joined)
+    placed = in_ranges(distinct, KEY)
+    version = F.struct(*cols)
+    last = placed.groupBy("_part").agg(F.max_by(version, F.struct(*KEY)).alias("last"))
+    edges = last.select(F.col("_part").alias("_range"), F.lag("last").over(Window.orderBy("_part")).alias("_edge"))
+    inside = F.lag(version).over(Window.partitionBy("_part").orderBy(*KEY))
+    paired = placed.withColumn("_inside", inside).join(F.broadcast(edges), F.col("_part") == F.col("_range"))
+    paired = paired.withColumn("_prev", F.coalesce("_inside", "_edge")).where(
+        F.col("_prev.submitted_at").isNotNull() & F.col("_prev.profile_id").eqNullSafe(F.col("profile_id")))
+    return _changes(paired.select(*cols, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols[1:]]))

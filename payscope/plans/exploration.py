@@ -32,7 +32,7 @@ def city_title_mean_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned_records(spark, data_dir)
     keys = ["Location", "Job_Title"]
     stats = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
-                              extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+                              rows="row_count", mean="mean_lpa")
     w = Window.partitionBy("Location").orderBy(F.col("mean_lpa").desc(), F.col("Job_Title").asc())
     return stats.select(
         *keys, "row_count", "mean_lpa", "median_lpa",
@@ -44,7 +44,7 @@ def experience_band_salary_quantiles(spark: SparkSession, data_dir: str) -> Data
     clean = cleaned_records(spark, data_dir).withColumn(
         "band_start", (F.floor(F.col("Experience_Years") / 5) * 5).cast("int"))
     q = exact_percentiles(clean, ["band_start"], "Salary_LPA", describe.BOX_PROBS,
-                          extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+                          rows="row_count", mean="mean_lpa")
     return q.select("band_start", "row_count", "q1", "median", "q3", "mean_lpa")
 
 
@@ -53,7 +53,7 @@ def monthly_title_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned_records(spark, data_dir).withColumn("month", describe.utc_month("submitted_at"))
     keys = ["month", "Job_Title"]
     cur = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
-                            extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+                            rows="row_count", mean="mean_lpa")
     prev = cur.select(F.add_months("month", 1).alias("month"), "Job_Title", F.col("median_lpa").alias("_prev"))
     return cur.join(prev, keys, "left").select(
         *keys, "row_count", "median_lpa", "mean_lpa", (F.col("median_lpa") - F.col("_prev")).alias("change_from_previous"))
@@ -194,7 +194,7 @@ def empirical_experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         "years", F.floor(F.col("Experience_Years")).cast("int"))
     keys = ["Job_Title", "years"]
     stats = exact_percentiles(clean, keys, "Salary_LPA", {"median_lpa": 0.5},
-                              extra={"row_count": F.count("*"), "mean_lpa": F.avg("Salary_LPA")})
+                              rows="row_count", mean="mean_lpa")
     return stats.select(*keys, "row_count", "median_lpa", "mean_lpa")
 
 

@@ -10,11 +10,11 @@ shared checkpoint folder because every fit iterates over them.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import math
 import random
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from payscope import presets
 from payscope.operators import models, scoring
+from payscope.operators.cleaning import CleaningModel
 from payscope.operators.sampling import assign_segments, collapse_copies, expand_copies
+from payscope.plans.common import cleaning_model
+from payscope.plans.serving import validated_requests
 from payscope.plans.skills import flagged_records
-from payscope.sources.storage import checkpoint_root, path_exists, read_text, scratch_path, write_text
-from payscope.sources.tables import load_category_rules, load_vocabulary
+from payscope.sources.storage import checkpoint_root, path_exists, read_text, scratch_path, table_state, write_text
+from payscope.sources.tables import load_category_rules, load_vocabulary, table_path
 
 KEY = ["profile_id", "submitted_at"]
 SPLIT_SALT, SAMPLE_SALT, FOLD_SALT = "train-test-split", "tuning-sample", "cv-folds"
@@ -44,9 +47,19 @@ ROWS_PER_TRAINING_PARTITION = 250_000
 _memo: dict = {}
 
 
-def _fresh(spark: SparkSession, key: tuple, build):
-    """Per-process memo of expensive results (split rows, tuned models) for one session."""
-    k = (id(spark), *key)
+def data_state(spark: SparkSession, data_dir: str) -> str:
+    """Which tables a model learns from: their folder and what it now holds."""
+    tables = ("salary_records", "category_rules", "skill_vocabulary")
+    return " ".join([data_dir, *(table_state(spark, table_path(data_dir, t)) for t in tables)])
+
+
+def _fresh(spark: SparkSession, data_dir: str, key: tuple, build):
+    """Keep expensive results (split rows, tuned models) until the application ends or the tables change."""
+    application, state = spark.sparkContext.applicationId, data_state(spark, data_dir)
+    stale = [k for k in _memo if k[0] != application or (k[1] == data_dir and k[2] != state)]
+    for k in stale:
+        del _memo[k]
+    k = (application, data_dir, state, *key)
     if k not in _memo:
         _memo[k] = build()
     return _memo[k]
@@ -65,7 +78,7 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = presets.SEED) ->
         parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
         return rows.drop("_segment", "_n", "_copies").repartition(parts).checkpoint(eager=True)
 
-    return _fresh(spark, ("split", data_dir, seed), build)
+    return _fresh(spark, data_dir, ("split", seed), build)
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,8 +338,8 @@ SEARCH_SPACES = {
 
 def _search(spark: SparkSession, data_dir: str, which: str, spaces: dict | None = None):
     space, draws = (spaces or SEARCH_SPACES)[which]
-    key = ("search", data_dir, which, json.dumps(space, sort_keys=True), draws)
-    return _fresh(spark, key, lambda: random_search(spark, data_dir, space, draws))
+    key = ("search", which, json.dumps(space, sort_keys=True), draws)
+    return _fresh(spark, data_dir, key, lambda: random_search(spark, data_dir, space, draws))
 
 
 def random_search_fast_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,8 +367,10 @@ def boosting_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- export
 
 
-def default_model_dir(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/payscope/models/tuned-salary-model"
+def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """One folder for each state of the tables, so that other data means another model."""
+    state = hashlib.sha256(data_state(spark, data_dir).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/payscope/models/tuned-salary-model-{state}"
 
 
 def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -365,15 +380,16 @@ def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None =
     ``spaces`` maps "fast" and "slow" to (grid, draws); the defaults are the
     two boosted-tree search spaces of the workflow. Returns the metadata, the
     in-memory model and each space's best settings and mean CV R² (also
-    written beside the model as ``search_summary.json``).
+    written beside the model as ``search_summary.json``). The cleaning that the
+    training rows went through and the in-memory model's test predictions are
+    written there too.
     """
-    model_dir = model_dir or default_model_dir(spark)
+    model_dir = model_dir or default_model_dir(spark, data_dir)
 
     def build() -> dict:
-        from payscope.plans.common import cleaning_model
-
         vocab = load_vocabulary(spark, data_dir)
         rules = load_category_rules(spark, data_dir)
+        cleaning = cleaning_model(spark, data_dir)
         results = {}
         for which in ("fast", "slow"):
             settings, scores, best_model = _search(spark, data_dir, which, spaces)
@@ -384,22 +400,26 @@ def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None =
         chosen = "fast" if results["fast"]["r2"] >= results["slow"]["r2"] else "slow"
         meta = {
             "model_name": f"tuned_{chosen}", "mae": float(results[chosen]["mae"]), "r2": float(results[chosen]["r2"]),
-            "median_exp": cleaning_model(spark, data_dir).fills.median_experience,
+            "median_exp": cleaning.fills.median_experience,
             "feature_columns": ["Job_Title", "Experience_Years", "Education_Level", "Location", *vocab],
             "all_skills": vocab,
             "job_titles": rules.canonical_values("title"),
             "locations": rules.canonical_values("location"),
             "education_levels": rules.canonical_values("education"),
+            "trained_on": data_state(spark, data_dir),
         }
         model = results[chosen]["model"]
+        saved = _test_predictions(spark, data_dir, model).select(*KEY, F.col("prediction").alias("prediction_saved"))
+        saved.dropDuplicates(KEY).write.mode("overwrite").parquet(f"{model_dir}/test_predictions")
         model.write().overwrite().save(f"{model_dir}/model")
-        write_text(spark, f"{model_dir}/metadata.json", json.dumps(meta))
+        write_text(spark, f"{model_dir}/cleaning.json", cleaning.to_json())
         summary = {w: {"best_setting": r["best_setting"], "mean_cv_r2": r["mean_cv_r2"],
                        "test_mae": r["mae"], "test_r2": r["r2"]} for w, r in results.items()}
         write_text(spark, f"{model_dir}/search_summary.json", json.dumps(summary))
+        write_text(spark, f"{model_dir}/metadata.json", json.dumps(meta))  # last: it marks a complete export
         return {"metadata": meta, "model": model, "model_dir": model_dir, "summary": summary}
 
-    return _fresh(spark, ("export", data_dir, model_dir, json.dumps(spaces, sort_keys=True, default=str)), build)
+    return _fresh(spark, data_dir, ("export", model_dir, json.dumps(spaces, sort_keys=True, default=str)), build)
 
 
 METADATA_SCHEMA = ("model_name string, mae double, r2 double, median_exp double, feature_columns array<string>, "
@@ -432,39 +452,56 @@ def load_exported(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, d
 
 
 def _exported_model_dir(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
-    """The export folder, tuning and exporting first if nothing was exported there yet."""
-    model_dir = model_dir or default_model_dir(spark)
-    if not (path_exists(spark, f"{model_dir}/model") and path_exists(spark, f"{model_dir}/metadata.json")):
+    """The export folder, tuning and exporting first if nothing was exported there yet.
+
+    A model that was trained on other tables, or on an earlier state of these, is refused.
+    """
+    model_dir = model_dir or default_model_dir(spark, data_dir)
+    if not path_exists(spark, f"{model_dir}/metadata.json"):
         tune_and_export(spark, data_dir, model_dir)
+    trained_on = json.loads(read_text(spark, f"{model_dir}/metadata.json")).get("trained_on")
+    if trained_on != data_state(spark, data_dir):
+        raise ValueError(f"the model under {model_dir} was trained on other data than {data_dir} now holds: {trained_on}")
     return model_dir
 
 
-def _in_memory_export(spark: SparkSession, model_dir: str):
-    for k, v in _memo.items():
-        if k[0] == id(spark) and k[1] == "export" and k[3] == model_dir:
-            return v["model"]
-    return None
+def reload_model_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test-row predictions of the tuned model before it was saved, beside those of the reloaded model."""
+    model_dir = _exported_model_dir(spark, data_dir, model_dir)
+    loaded, _ = load_exported(spark, model_dir)
+    again = _test_predictions(spark, data_dir, loaded).select(*KEY, F.col("prediction").alias("prediction_loaded"))
+    saved = spark.read.parquet(f"{model_dir}/test_predictions")
+    return again.join(saved, KEY).select(*KEY, "prediction_saved", "prediction_loaded")
 
 
-def reload_model_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Test-row predictions of an in-memory tuned model beside those of its saved-and-reloaded copy.
+def predict_raw_records(spark: SparkSession, raw: DataFrame, model_dir: str) -> DataFrame:
+    """Floored salary of raw submissions, cleaned as the exported model's training rows were.
 
-    The in-memory model is the one tuned in this process, or else the current
-    export loaded once; it is saved to a fresh folder and loaded back, so the
-    comparison is an exact round trip of the model format.
+    Every row is scored, with or without a salary of its own.
     """
-    model_dir = _exported_model_dir(spark, data_dir, model_dir)
-    in_memory = _in_memory_export(spark, model_dir) or load_exported(spark, model_dir)[0]
-    copy_dir = f"{checkpoint_root(spark)}/payscope/models/round-trip-{uuid.uuid4().hex[:12]}"
-    in_memory.write().overwrite().save(f"{copy_dir}/model")
-    write_text(spark, f"{copy_dir}/metadata.json", read_text(spark, f"{model_dir}/metadata.json"))
-    loaded, _ = load_exported(spark, copy_dir)
-    n_skills = len(load_vocabulary(spark, data_dir))
-    test = _model_input(_test(spark, data_dir), n_skills).withColumn("_row", F.monotonically_increasing_id())
-    test = test.checkpoint(eager=True)
-    saved = in_memory.transform(test).select("_row", *KEY, F.col("prediction").alias("prediction_saved"))
-    again = loaded.transform(test).select("_row", F.col("prediction").alias("prediction_loaded"))
-    return saved.join(again, "_row").select(*KEY, "prediction_saved", "prediction_loaded")
+    model, meta = load_exported(spark, model_dir)
+    cleaning = CleaningModel.from_json(read_text(spark, f"{model_dir}/cleaning.json"))
+    clean = cleaning.fill_and_canonicalize(raw)
+    flags = F.array(*scoring.substring_flags(F.col("Skills"), meta["all_skills"]))
+    rows = models.with_flag_columns(clean.withColumn("skill_flags", flags), len(meta["all_skills"]))
+    return model.transform(rows).select(*KEY, scoring.floored(F.col("prediction")).alias("salary_inr"))
+
+
+def experience_curve_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Exported model's floored salary in lakhs of each valid request at 0 to 20 years, all else unchanged."""
+    model, meta = load_exported(spark, _exported_model_dir(spark, data_dir, model_dir))
+    years = F.explode(F.array(*[F.lit(float(y)) for y in presets.CURVE_YEARS])).alias("Experience_Years")
+    rows = _request_rows(spark, data_dir, meta["all_skills"]).drop("Experience_Years").select("*", years)
+    scored = model.transform(models.with_flag_columns(rows, len(meta["all_skills"])))
+    salary = scoring.floored(F.col("prediction")) / F.lit(presets.RUPEES_PER_LAKH)
+    return scored.select("request_id", F.col("Experience_Years").alias("years"), salary.alias("salary_lpa"))
+
+
+def _request_rows(spark: SparkSession, data_dir: str, vocab: list[str]) -> DataFrame:
+    """Valid requests with the columns that a trained model reads."""
+    return validated_requests(spark, data_dir).where("is_valid").select(
+        "request_id", "Job_Title", "Location", "Education_Level", "Experience_Years",
+        F.array(*scoring.exact_flags(F.col("skill_list"), vocab)).alias("skill_flags"))
 
 
 def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -474,13 +511,9 @@ def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir:
     vocabulary skill, all variants are scored by one ``transform``, and gains
     are regrouped per request (at most sixteen rows each).
     """
-    from payscope.plans.serving import validated_requests
-
     model, meta = load_exported(spark, _exported_model_dir(spark, data_dir, model_dir))
     vocab = meta["all_skills"]
-    valid = validated_requests(spark, data_dir).where("is_valid").select(
-        "request_id", "Job_Title", "Location", "Education_Level", "Experience_Years",
-        F.array(*scoring.exact_flags(F.col("skill_list"), vocab)).alias("skill_flags"))
+    valid = _request_rows(spark, data_dir, vocab)
     variants = F.array(F.lit(-1), *[F.lit(i) for i in range(len(vocab))])
     expanded = valid.select("*", F.explode(variants).alias("_added")).where(
         (F.col("_added") < 0) | (F.col("skill_flags")[F.greatest(F.col("_added"), F.lit(0))] == 0))

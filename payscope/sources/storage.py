@@ -63,6 +63,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Size, number of files and last change of a stored table, as a text that changes with it."""
+    fs, hpath = _fs_and_path(spark, path)
+    summary, changed = fs.getContentSummary(hpath), fs.getFileStatus(hpath).getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{changed}"
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

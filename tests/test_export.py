@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payscope.plans import training
+from payscope.sources.tables import read_table
 
 SMALL_SPACES = {
     "fast": ({"rounds": [3, 5], "depth": [2, 3], "rate": [0.1]}, 2),
@@ -46,6 +47,40 @@ def test_scoring_with_exported_model_obeys_its_laws(spark, small_dir, exported):
         assert all(x["gain_inr"] > 1000 for x in r["recommendations"])
 
 
+def test_raw_records_are_scored_as_test_rows_were(spark, small_dir, exported):
+    raw = read_table(spark, small_dir, "salary_records")
+    scored = training.predict_raw_records(spark, raw, exported["model_dir"])
+    assert scored.count() == raw.count()
+    seen = training.reload_model_predictions(spark, small_dir, exported["model_dir"]).join(scored, training.KEY)
+    expected = F.greatest(F.col("prediction_saved"), F.lit(300_000.0))
+    assert seen.count() > 0 and seen.where(F.abs(F.col("salary_inr") - expected) > 1e-6).count() == 0
+
+
+def test_experience_curve_passes_through_the_request_score(spark, small_dir, exported):
+    curve = training.experience_curve_trained_model(spark, small_dir, exported["model_dir"])
+    assert curve.groupBy("request_id").agg(F.countDistinct("years").alias("n")).where("n != 21").count() == 0
+    scores = training.score_requests_trained_model(spark, small_dir, exported["model_dir"]).select("request_id", "salary_inr")
+    asked = read_table(spark, small_dir, "score_requests").select("request_id", F.col("Experience_Years").alias("years"))
+    met = curve.join(asked, ["request_id", "years"]).join(scores, "request_id")
+    assert met.count() > 0 and met.where(F.abs(F.col("salary_lpa") * 100_000 - F.col("salary_inr")) > 1e-3).count() == 0
+
+
+def test_model_of_other_data_is_refused(spark, odd_dir, exported):
+    with pytest.raises(ValueError, match="trained on other data"):
+        training.reload_model_predictions(spark, odd_dir, exported["model_dir"])
+
+
+def test_changed_table_is_split_anew(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-changing-")
+    for name in ("category_rules", "skill_vocabulary"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    raw = read_table(spark, small_dir, "salary_records").where("Salary_INR > 0").limit(60).checkpoint()
+    raw.limit(20).write.parquet(f"{folder}/salary_records.parquet")
+    assert training.split_rows(spark, folder).count() == 20
+    raw.limit(40).write.mode("append").parquet(f"{folder}/salary_records.parquet")
+    assert training.split_rows(spark, folder).count() == 60
+
+
 def test_missing_export_fails_clearly(spark):
     with pytest.raises(RuntimeError, match="missing or unreadable"):
         training.load_exported(spark, tempfile.mkdtemp(prefix="run-none-"))

@@ -76,15 +76,24 @@ def test_box_stats_and_histogram(spark):
     assert [r["row_count"] for r in h.orderBy("bin").collect()] == [1, 1, 2]
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_exact_percentiles_paths_agree_with_a_hot_group(spark, limit):
+@pytest.fixture(params=["true", "false"])
+def ranges(spark, request):
+    """Small tables in one range, and dealt over several."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_exact_percentiles_with_a_hot_group(spark, ranges):
     rnd = random.Random(7)
     # Made-up values: one group holds most rows, others are small or constant.
     rows = [("hot", rnd.random() * 100) for _ in range(3000)] + [("small", float(i)) for i in range(5)] + [
         ("one", 4.0), ("same", 2.0), ("same", 2.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: (r["a"], r["b"]) for r in stats.exact_percentiles(df, ["k"], "v", {"a": 0.25, "b": 0.9},
-                                                                     in_memory_limit=limit).collect()}
+    found = stats.exact_percentiles(df, ["k"], "v", {"a": 0.25, "b": 0.9})
+    got = {r["k"]: (r["a"], r["b"]) for r in found.collect()}
     for key in ("hot", "small", "one", "same"):
         vals = sorted(v for k, v in rows if k == key)
 
@@ -108,32 +117,40 @@ def test_population_scaler_and_metrics(spark):
     assert r["rmse"] == pytest.approx(1.224745, abs=1e-6)
 
 
-def test_fill_values_fast_and_general_paths_agree(spark, odd_dir, monkeypatch):
-    from payscope.operators import cleaning
-    from payscope.sources.tables import read_table
+def test_one_value_on_half_the_rows_is_one_row_of_the_sort(spark, monkeypatch):
+    sorted_rows = []
+    in_ranges = stats.in_ranges
+
+    def counted(df, order_cols):
+        sorted_rows.append(df.count())
+        return in_ranges(df, order_cols)
+
+    monkeypatch.setattr(stats, "in_ranges", counted)
+    df = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 3.5).otherwise(F.col("id")).alias("v"))
+    got = stats.exact_percentiles(df, [], "v", {"low": 0.25, "high": 1.0}, rows="n").first()
+    assert tuple(got) == (3.5, 19_999.0, 20_000)
+    assert sorted_rows == [10_001]
 
-    labelled = cleaning.drop_unlabelled(read_table(spark, odd_dir, "salary_records"))
-    fast = cleaning.learn_fill_values(labelled)
-    monkeypatch.setattr(cleaning, "MAX_FILL_HISTOGRAM", 0)
-    assert cleaning.learn_fill_values(labelled) == fast
+
+def test_fill_values_are_the_exact_median_and_modes(spark):
+    rows = [(1.0, "b", "x"), (2.0, "b", None), (4.0, "a", "\u00e9"), (8.0, "a", "z"), (float("nan"), "c", "z"), (None, None, None)]
+    df = spark.createDataFrame(rows, "Experience_Years double, Education_Level string, Location string")
+    fills = learn_fill_values(df)
+    assert (fills.median_experience, fills.mode_education, fills.mode_location) == (3.0, "a", "z")
+    none = learn_fill_values(df.limit(0))
+    assert (none.median_experience, none.mode_education, none.mode_location) == (None, None, None)
 
 
-def test_global_rank_paths_agree(spark, monkeypatch):
+def test_global_rank_follows_the_whole_order(spark, ranges):
     # Made-up counts with ties on the first key, broken by the second.
-    rows = [(f"t{i % 37}", (i * 7919) % 11) for i in range(400)]
-    df = spark.createDataFrame(rows, "token string, mentions long").distinct()
-    keys = [-F.col("mentions"), F.col("token")]
-    by_window = sorted(tuple(r) for r in describe.dense_order_rank(df, keys).collect())
-    monkeypatch.setattr(describe, "SINGLE_TASK_RANK_LIMIT", 0)
-    assert sorted(tuple(r) for r in describe.dense_order_rank(df, keys).collect()) == by_window
-    ranks = sorted(r[2] for r in by_window)
-    assert ranks == list(range(1, len(ranks) + 1))
-
-
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_percentiles_with_extra_aggregates(spark, limit):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", None)], "k string, v double")
-    got = {r["k"]: tuple(r)[1:] for r in stats.exact_percentiles(
-        df, ["k"], "v", {"med": 0.5}, in_memory_limit=limit,
-        extra={"n": F.count("*"), "m": F.avg("v")}).collect()}
-    assert got == {"a": (2.0, 2, 2.0), "b": (5.0, 2, 5.0)}
+    rows = sorted({(f"t{i % 37}", (i * 7919) % 11) for i in range(400)})
+    df = spark.createDataFrame(rows, "token string, mentions long")
+    got = sorted(map(tuple, describe.dense_order_rank(df, [-F.col("mentions"), F.col("token")]).collect()), key=lambda r: r[2])
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == [(*r, i + 1) for i, r in enumerate(want)]
+
+
+def test_percentiles_with_count_and_mean(spark, ranges):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", None), (None, 7.0), ("c", None)], "k string, v double")
+    found = stats.exact_percentiles(df, ["k"], "v", {"med": 0.5}, rows="n", mean="m")
+    assert {r["k"]: tuple(r)[1:] for r in found.collect()} == {"a": (2.0, 2, 2.0), "b": (5.0, 1, 5.0), None: (7.0, 1, 7.0)}

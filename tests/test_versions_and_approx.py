@@ -28,12 +28,24 @@ def test_upsert_in_any_batch_order_keeps_newest(spark, odd_dir):
     assert _sorted(got.select(*want.columns)) == _sorted(want)
 
 
-def test_version_changes_paths_agree(spark, odd_dir, monkeypatch):
+def test_version_changes_follow_each_profile_across_ranges(spark, odd_dir):
     raw = salary_records(spark, odd_dir)
-    by_window = _sorted(versions.version_changes(raw))
-    monkeypatch.setattr(versions, "SINGLE_TASK_VERSION_LIMIT", 0)
-    assert _sorted(versions.version_changes(raw)) == by_window
-    assert len(by_window) > 0
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    got = _sorted(versions.version_changes(raw))
+    spark.conf.set(name, before)
+    newest = {}
+    want = []
+    rows = {(r["profile_id"], r["submitted_at"]): r for r in raw.where("profile_id is not null").collect()}
+    minus = lambda a, b: None if a is None or b is None else a - b
+    for (profile, at), r in sorted(rows.items()):
+        if profile in newest:
+            old = newest[profile]
+            want.append((profile, at, old["submitted_at"], minus(r["Salary_INR"], old["Salary_INR"]),
+                         minus(r["Experience_Years"], old["Experience_Years"]), r["Skills"] != old["Skills"]))
+        newest[profile] = r
+    assert want and got == sorted(want, key=repr)
 
 
 def test_approximate_distinct_profiles_within_bounds(spark, odd_dir):
