@@ -189,8 +189,9 @@ def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Lan
     chosen = (labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
               .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
               .orderBy("_rank", "lang").limit(per_language * MAX_LANGUAGES).select("doc_id").distinct())
-    rows = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
+    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    rows = texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()  # a repeated id counts once
+    rows.sort(key=lambda r: (r["doc_id"], r["lang"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
