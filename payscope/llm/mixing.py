@@ -5,6 +5,8 @@ in turn. Each gets that share of all words, but no source is repeated more than
 ``max_repeats`` times: what it can't fill is shared again among the others by
 weight. A document is then taken floor(rate) times, plus once more with the
 fraction's probability, decided by a seeded hash of its id, so reruns agree.
+Of ``N_SEEDS`` seeds each source uses the one whose draws take closest to its
+target, so that sources of few or very unequal documents come near it too.
 
 Everything runs as DataFrame expressions. Only per-source totals are ranked in
 one place; documents meet them in a join that Spark broadcasts when the
@@ -26,6 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SEED = 42
+N_SEEDS = 32
 
 
 def word_count(text: str) -> Column:
@@ -61,39 +64,46 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def copies(doc_id: str, rate: Column, seed: int = SEED) -> Column:
+def copies(doc_id: str, rate: Column, seed: int | Column = SEED) -> Column:
     """How often a document is taken at this repetition rate."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) / F.lit(float(2**53))
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col(doc_id)), 11) / F.lit(float(2**53))
     whole = F.floor(rate)
     return whole + F.when(draw < rate - whole, 1).otherwise(0)
 
 
-def planned_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-                   seed: int = SEED, totals_from: DataFrame | None = None) -> DataFrame:
-    """Add source_size, target and n_copies to rows that have doc_id, source and size."""
-    source = sized if totals_from is None else totals_from
-    totals = written(source_targets(source.select("source", "size"), weights, max_repeats), "source-targets")
-    totals = totals.withColumnRenamed("source", "_source")
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    return (
-        sized.join(totals, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-        .withColumn("n_copies", copies("doc_id", rate, seed).cast("long"))
-    )
+def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    per_source = per_source.withColumnRenamed("source", "_source")
+    return rows.join(per_source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+
+def source_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                seed: int = SEED, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Per source of ``sizes`` (doc_id, source, size): source_size, target, rate and the seed of its draws."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    targets = written(source_targets(sizes, weights, max_repeats).withColumn("rate", rate), "source-targets")
+    seeds = range(seed, seed + n_seeds)
+    taken = [F.sum(copies("doc_id", F.col("rate"), s) * F.col("size")) for s in seeds]
+    misses = [F.struct(F.abs(t - F.first("target")).alias("miss"), F.lit(s).alias("seed")) for s, t in zip(seeds, taken)]
+    drawn = _with_source(sizes, targets).groupBy("source").agg(F.array_min(F.array(*misses))["seed"].alias("seed"))
+    return written(_with_source(targets, drawn), "source-seeds")
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                   seed: int = SEED) -> DataFrame:
     """The mixed corpus: every document's row as often as it is taken, same columns."""
-    sizes = docs.select("source", word_count("text").alias("size"))
+    sizes = written(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source")
-    planned = planned_copies(rows, weights, max_repeats, seed, totals_from=sizes)
-    each = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
+    planned = _with_source(rows, source_plan(sizes, weights, max_repeats, seed))
+    n_copies = copies("doc_id", F.col("rate"), F.col("seed")).cast("int")
+    each = F.explode(F.array_repeat(F.lit(0), n_copies))
     return planned.select("row", each.alias("_copy")).select("row.*")
 
 
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = SEED) -> DataFrame:
     """Per document: size, its source's size and target, and the words that the mix takes of it."""
-    sized = written(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
-    return planned_copies(sized, weights, max_repeats, seed).select(
-        "doc_id", "size", "source_size", "target", (F.col("n_copies") * F.col("size")).alias("taken"))
+    sizes = written(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    taken = copies("doc_id", F.col("rate"), F.col("seed")).cast("long") * F.col("size")
+    return _with_source(sizes, source_plan(sizes, weights, max_repeats, seed)).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"))
