@@ -37,7 +37,7 @@ SPLIT_SALT, SAMPLE_SALT, FOLD_SALT = "train-test-split", "tuning-sample", "cv-fo
 
 # Settings fitted at once during a search. Boosting runs several small jobs
 # per round, so fitting settings concurrently keeps the cluster busy.
-SEARCH_PARALLELISM = 8
+SEARCH_PARALLELISM = 16
 
 # Training rows per partition of model input. Tree learners run several jobs
 # per boosting round, so small inputs are kept in few partitions and large
@@ -136,6 +136,14 @@ def fold_rows(spark: SparkSession, data_dir: str, rows: DataFrame | None = None,
     return expand_copies(seg).withColumn("fold", F.col("_segment").cast("int")).drop("_segment", "_n", "_copies")
 
 
+def _fold_input(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Model input with ``fold``, stored in as many partitions as its size needs."""
+    data = _model_input(fold_rows(spark, data_dir, rows=rows), len(load_vocabulary(spark, data_dir)))
+    data = data.checkpoint(eager=True)
+    parts = max(1, math.ceil(data.count() / ROWS_PER_TRAINING_PARTITION))
+    return data.repartition(parts, *KEY).checkpoint(eager=True)
+
+
 def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows assigned to three seeded folds."""
     return fold_rows(spark, data_dir).select(*KEY, "fold")
@@ -256,7 +264,7 @@ def cross_validate_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     The three fold fits are independent and run concurrently.
     """
     n_skills = len(load_vocabulary(spark, data_dir))
-    folds = _model_input(fold_rows(spark, data_dir), n_skills).checkpoint(eager=True)
+    folds = _fold_input(spark, data_dir)
     p = presets.BOOSTED_FAST
 
     def score(f: int):
@@ -295,7 +303,7 @@ def random_search(spark: SparkSession, data_dir: str, space: dict, draws: int,
     """
     n_skills = len(load_vocabulary(spark, data_dir))
     tuning = tuning_sample_rows(spark, data_dir) if rows is None else rows
-    data = _model_input(fold_rows(spark, data_dir, rows=tuning), n_skills).checkpoint(eager=True)
+    data = _fold_input(spark, data_dir, tuning)
     settings = draw_settings(space, draws)
     longest: dict[tuple, int] = {}
     for st in settings:
