@@ -4,8 +4,9 @@ A tree holds a long string of hash bits for every vector: on which side of each
 its random hyperplanes the vector lies. The strings are kept as a sorted array, in
 which vectors that share a prefix with a query form one range. A search descends to
 the longest prefix that the query matches in any tree, then ascends in all trees at
-once, a bit at a time, until the ranges hold ``min_share`` of the vectors. All of
-those are compared with the query exactly.
+once, a bit at a time, until the ranges hold ``min_share`` of the distinct vectors.
+All of those are compared with the query exactly. Equal vectors are one point, so
+that many copies of one do not end the searches for others early.
 
 Vectors are dealt into blocks of bounded size, each with a forest of its own, and
 queries, in blocks as well, visit every one. The best of all blocks are merged.
@@ -78,24 +79,32 @@ class Forest:
         return np.flatnonzero(found)
 
 
+def equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One row number of each distinct row, and the numbers of all rows equal to it."""
+    whole = np.ascontiguousarray(matrix + 0.0).view(np.dtype((np.void, matrix.shape[1] * matrix.itemsize))).ravel()
+    _, first, group = np.unique(whole, return_index=True, return_inverse=True)
+    return first, np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  k: int = NEIGHBOURS, min_share: float = MIN_SHARE) -> list[tuple[int, int, float]]:
     """(query, neighbour, cosine) of each query's k best in a block, ties to smaller ids."""
-    points = unit(vectors)
+    first, copies = equal_rows(vectors)
+    points = unit(vectors[first])
     forest = Forest(points)
-    at_least, out = max(1, min(len(ids), math.ceil(min_share * len(ids)))), []
+    at_least, out = max(1, min(len(points), math.ceil(min_share * len(points)))), []
     norms = np.sqrt((vectors * vectors).sum(1))
     for at in range(0, len(queries), 128):
         some = unit(queries[at : at + 128])
         for query_id, query, direction, ranges in zip(
                 query_ids[at : at + 128].tolist(), queries[at : at + 128], some, forest.ranges(some)):
             found = forest.candidates(ranges, at_least)
-            found = found[ids[found] != query_id]
-            if not len(found):
-                continue
             near = points[found] @ direction
-            if len(found) > k:  # rounding may part equal vectors: keep all that could be among the best
-                found = found[near >= np.partition(near, -k)[-k] - 1e-9]
+            enough = k + np.count_nonzero(ids == query_id)  # points that hold nothing but the query's id drop out
+            if len(found) > enough:  # rounding may part equal directions: keep all that could be among the best
+                found = found[near >= np.partition(near, -enough)[-enough] - 1e-9]
+            found = np.concatenate([copies[i] for i in found.tolist()])
+            found = found[ids[found] != query_id]
             exact = (vectors[found] * query).sum(1) / (norms[found] * np.sqrt((query * query).sum()))
             for i in np.lexsort((ids[found], -exact))[:k].tolist():
                 out.append((query_id, int(ids[found[i]]), float(exact[i])))

@@ -60,6 +60,20 @@ def test_search_finds_nine_in_ten_and_orders_ties_by_id(spark):
     assert neighbours.nearest_vectors(vectors.limit(0), F.lit(True)).isEmpty()
 
 
+def test_many_copies_of_one_vector_do_not_hide_the_neighbours_of_others():
+    rng, n = np.random.default_rng(1), 8192
+    points = rng.normal(size=(n, 64))
+    points[:, 0] += 4  # a direction that all share
+    points[: n // 3] = points[0]
+    ids, asked = rng.permutation(n), np.arange(n // 3, n // 3 + 300)
+    found = {(q, i) for q, i, _ in neighbours.search_block(ids, points, ids[asked], points[asked])}
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = (units[asked] @ units.T).round(12)
+    near[np.arange(len(asked)), asked] = -2
+    best = {(ids[i], ids[j]) for i, row in zip(asked, near) for j in np.lexsort((ids, -row))[:5]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_rules_and_learned_verdicts(spark):
     urls = {
         "https://example.com/en/1": ("example.com", "/en/1", "example.com/en/", "block"),
