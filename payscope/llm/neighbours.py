@@ -4,9 +4,10 @@ A tree holds a long string of hash bits for every vector: on which side of each
 its random hyperplanes the vector lies. The strings are kept as a sorted array, in
 which vectors that share a prefix with a query form one range. A search descends to
 the longest prefix that the query matches in any tree, then ascends in all trees at
-once, a bit at a time, until the ranges hold ``min_share`` of the distinct vectors.
-All of those are compared with the query exactly. Equal vectors are one point, so
-that many copies of one do not end the searches for others early.
+once, a bit at a time, until the ranges hold ``min_share`` of the distinct vectors,
+and enough for a full result. All of those are compared with the query exactly.
+Equal vectors are one point, so that many copies of one do not end the searches for
+others early.
 
 Vectors are dealt into blocks of bounded size, each with a forest of its own, and
 queries, in blocks as well, visit every one. The best of all blocks are merged.
@@ -92,15 +93,15 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     first, copies = equal_rows(vectors)
     points = unit(vectors[first])
     forest = Forest(points)
-    at_least, out = max(1, min(len(points), math.ceil(min_share * len(points)))), []
+    share, out = math.ceil(min_share * len(points)), []
     norms = np.sqrt((vectors * vectors).sum(1))
     for at in range(0, len(queries), 128):
         some = unit(queries[at : at + 128])
         for query_id, query, direction, ranges in zip(
                 query_ids[at : at + 128].tolist(), queries[at : at + 128], some, forest.ranges(some)):
-            found = forest.candidates(ranges, at_least)
-            near = points[found] @ direction
             enough = k + np.count_nonzero(ids == query_id)  # points that hold nothing but the query's id drop out
+            found = forest.candidates(ranges, min(len(points), max(share, enough)))
+            near = points[found] @ direction
             if len(found) > enough:  # rounding may part equal directions: keep all that could be among the best
                 found = found[near >= np.partition(near, -enough)[-enough] - 1e-9]
             found = np.concatenate([copies[i] for i in found.tolist()])

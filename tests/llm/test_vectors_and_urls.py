@@ -60,6 +60,14 @@ def test_search_finds_nine_in_ten_and_orders_ties_by_id(spark):
     assert neighbours.nearest_vectors(vectors.limit(0), F.lit(True)).isEmpty()
 
 
+def test_few_vectors_give_five_neighbours_or_all_there_are():
+    rng = np.random.default_rng(2)
+    for n in range(2, 13):
+        ids, points = np.arange(n), rng.normal(size=(n, 16))
+        found = neighbours.search_block(ids, points, ids, points)
+        assert np.bincount([q for q, _, _ in found], minlength=n).tolist() == [min(5, n - 1)] * n
+
+
 def test_many_copies_of_one_vector_do_not_hide_the_neighbours_of_others():
     rng, n = np.random.default_rng(1), 8192
     points = rng.normal(size=(n, 64))
