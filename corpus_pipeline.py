@@ -16,8 +16,14 @@ from payscope.sources.tables import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language that can be told; fill in missing language labels."""
-    found = language.predict_languages(docs, language.fit_language_model(docs))
+    """Drop documents in no language that can be told; fill in missing language labels.
+
+    Without any labels to learn from, only documents without a letter are dropped.
+    """
+    model = language.fit_language_model(docs)
+    if model is None:
+        return language.with_letters(docs)
+    found = language.predict_languages(docs, model)
     known = found.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

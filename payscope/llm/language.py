@@ -242,6 +242,15 @@ def document_languages(model: LanguageModel, texts: list[str | None]) -> tuple[l
     return language, score
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([LETTERS.search(t.as_py() or "") is not None for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """All columns of the documents, then lang_pred and lang_score."""
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
