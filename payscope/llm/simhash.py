@@ -107,8 +107,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents that come first in their group, with all their columns.
 
-    Documents without an id stay.
+    Documents without an id stay. In tables where ids repeat, a document is known by its
+    id and a hash of its text; of rows equal in both, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    gone = written(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    known = F.col("doc_id").isNotNull()
+    unique = docs.where(known).groupBy("doc_id").count().where("count > 1").isEmpty()
+    key = F.col("doc_id") if unique else F.when(known, F.struct("doc_id", F.xxhash64("text").alias("tag")))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_bits)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(written(gone, "near-duplicates"), "_key", "left_anti")
+    if not unique:
+        kept = kept.where(known).dropDuplicates(["_key"]).union(kept.where(~known))
+    return kept.select(docs.columns)
