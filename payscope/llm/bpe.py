@@ -5,8 +5,9 @@ merge list gives that distance (``lookahead``): a merge's right part may lose it
 own end to an earlier merge, which may in turn be undone by one further right, and
 so on with ever earlier merges. A token that ends at least this far before the
 last byte seen is final. Long words are thus encoded window by window, each window's
-stable tokens being emitted before more bytes are read, so memory does not grow
-with the text. Words that fit a window are encoded many at a time in NumPy.
+stable tokens being emitted before more bytes are read. Words that fit a window are
+encoded many at a time in NumPy. Long texts are split into words piece by piece, so
+beside a text and its results memory does not grow with the text.
 
 Decoding maps ids to bytes and feeds them to an incremental UTF-8 decoder, which
 holds back incomplete characters between chunks.
@@ -50,6 +51,7 @@ LATER = (
 NO_MERGE = np.int32(2**31 - 1)
 CHUNK_CHARS = 1 << 20
 CACHED_WORDS = 200_000
+CACHED_CHARS = 1 << 22
 WORDS_AT_ONCE = 100_000
 
 
@@ -198,6 +200,7 @@ class Encoder:
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.split = regex.compile(SPLIT.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
         self.later = regex.compile(f"[{LATER}]")
         earlier = SPLIT.replace(r"[^\s{L}{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{LATER}])")
@@ -206,21 +209,52 @@ class Encoder:
         self.split_later = regex.compile(earlier, regex.V1)
         self.special = regex.compile("(" + "|".join(map(regex.escape, bpe.added)) + ")") if bpe.added else None
 
+    def splitter(self, text: str) -> regex.Pattern:
+        return self.split_later if not text.isascii() and self.later.search(text) else self.split
+
     def words(self, text: str) -> list[str]:
-        find = (self.split_later if not text.isascii() and self.later.search(text) else self.split).findall
+        find = self.splitter(text).findall
         if self.special is None or not self.special.search(text):
             return find(text)
         parts = self.special.split(text)
         return list(chain.from_iterable([p] if p in self.bpe.added else find(p) for p in parts))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [self.words(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
+    def encode(self, texts: list[str], piece: int = CHUNK_CHARS) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; longer texts than ``piece`` are read in pieces."""
+        if any(len(t) > piece for t in texts):
+            return [b"".join(self.pieces(t, piece)) if len(t) > piece else self.encode_split([self.words(t)])[0] for t in texts]
+        return self.encode_split([self.words(t) for t in texts])
+
+    def pieces(self, text: str, piece: int) -> Iterator[bytes]:
+        """Ids of a text, about ``piece`` characters at a time."""
+        split, at = self.splitter(text), 0
+        for added in chain(self.special.finditer(text) if self.special else (), [None]):
+            end = added.start() if added else len(text)
+            while at < end:
+                stop = min(end, at + piece)
+                words, cut = split.findall(text, at, stop), stop
+                while stop < end and words and cut > stop - 3:  # what follows may change the last words
+                    cut -= len(words.pop())
+                if words:
+                    yield self.encode_split([words])[0]
+                else:  # a word longer than a piece
+                    cut = split.match(text, at, end).end()
+                    word = (text[i : min(i + piece, cut)].encode() for i in range(at, cut, piece))
+                    yield from (ids.astype("<u4").tobytes() for ids in self.bpe.stream(word))
+                at = cut
+            if added:
+                yield self.encode_split([[added[0]]])[0]
+                at = added.end()
+
+    def encode_split(self, split: list[list[str]]) -> list[bytes]:
+        """Ids of each list of words."""
+        if len(self.known) > CACHED_WORDS or self.known_chars > CACHED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         if not self.known:
             self.known.update((t, np.uint32(i).astype("<u4").tobytes()) for t, i in self.bpe.added.items())
         new = set(chain.from_iterable(split)) - self.known.keys()
+        self.known_chars += sum(map(len, new))
         self.known.update(self.bpe.encode_words(list(new)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
