@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, embedding_dedup, language, lattice_lm, mixing, neighbours, secret_scan, simhash, substring_dedup, url_filter
+from payscope.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language,
+    lattice_lm,
+    mixing,
+    neighbours,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    url_filter,
+)
 from payscope.sources.tables import read_table
 
 
@@ -85,3 +97,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat an earlier passage, and a digest of the words kept."""
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark windows, and the items these belong to."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(docs, items).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
