@@ -41,6 +41,9 @@ from payscope.sources.tables import (
 
 RECORD_KEY = ["profile_id", "submitted_at"]
 
+# Upload headers are few and short: those of so many batches fit one file.
+HEADER_BATCHES_PER_FILE = 1_000
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -206,9 +209,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
     """Parse uploaded CSV lines as they arrive; each (file_name, line_no) counts once.
 
-    An upload may be spread over several batches. Its header is stored when it
-    arrives, and lines that come before it wait in ``waiting`` for a later batch.
-    A replayed batch rewrites its own folders.
+    An upload may be spread over several batches. Each batch stores all headers met so
+    far, its own merged into those of the batch before, and lines that come before their
+    header wait in ``waiting`` for a later batch. A replayed batch rewrites its own folders.
     """
     lines = read_stream(spark, paths).dropDuplicates(["file_name", "line_no"])
     headers, waiting = f"{paths.output}/headers", f"{paths.output}/waiting"
@@ -217,10 +220,11 @@ def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
         if path_exists(spark, f"{waiting}/batch={batch_id - 1}"):
             batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}/batch={batch_id - 1}"))
         batch = batch.persist()
-        batch.where("line_no = 1").write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
-        known = [f"{headers}/{n}" for n in list_names(spark, headers)
-                 if n.startswith("batch=") and int(n.split("=", 1)[1]) <= batch_id]
-        header = spark.read.schema(batch.schema).parquet(*known)
+        header = batch.where("line_no = 1")
+        if path_exists(spark, f"{headers}/batch={batch_id - 1}"):
+            header = header.unionByName(spark.read.schema(batch.schema).parquet(f"{headers}/batch={batch_id - 1}"))
+        header.coalesce(1 + batch_id // HEADER_BATCHES_PER_FILE).write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+        header = spark.read.schema(batch.schema).parquet(f"{headers}/batch={batch_id}")
         body = batch.where("line_no != 1")
         body.join(header, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
         needed = header.join(body, "file_name", "left_semi")
