@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ from payscope.functions.text import split_tokens
 
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Random groups of rows that a bootstrap draws from, and how often it does.
+BOOTSTRAP_GROUPS = 20_000
+RESAMPLES = 1_000
+
 
 def utc_day(ts: str | Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
@@ -147,6 +152,40 @@ def trend_band(clean: DataFrame, x: str = "Experience_Years", y: str = "Salary_L
     )
 
 
+def bootstrap_trend_band(clean: DataFrame, keys: list[str], x: str = "Experience_Years", y: str = "Salary_LPA",
+                         resamples: int = RESAMPLES, groups: int = BOOTSTRAP_GROUPS, seed: int = 42) -> DataFrame:
+    """95% bootstrap band of the least-squares line, on the grid of ``trend_band``.
+
+    One scan deals the rows into random groups, by a hash of ``keys`` and a copy's
+    number, and keeps the five sums of each that a line needs. Every resample gives
+    each group a Poisson weight, which spreads the lines as far as weighting single rows would.
+    So the work after the scan is the same for any number of rows. Copies are counted before
+    they are dealt; one with more copies than there are groups lies in all of them.
+    """
+    grid = trend_band(clean, x, y).orderBy("point_index").collect()
+    if not grid:
+        return trend_band(clean, x, y)
+    counted = clean.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*keys, x, y).agg(F.count("*").alias("c"))
+    dealt = counted.select("*", F.explode(F.sequence(F.lit(1), F.least("c", F.lit(groups)).cast("int"))).alias("copy"))
+    n, group = F.col("c") / F.least("c", F.lit(groups)), F.pmod(F.xxhash64(F.lit(seed), *keys, x, y, "copy"), F.lit(groups))
+    a, b = F.col(x), F.col(y)
+    sums = dealt.groupBy(group.alias("group")).agg(
+        F.sum(n), F.sum(n * a), F.sum(n * b), F.sum(n * a * a), F.sum(n * a * b)).orderBy("group").collect()
+    per_group, rng, drawn = np.array([r[1:] for r in sums], float), np.random.default_rng(seed), []
+    for at in range(0, resamples, 100):
+        drawn.append(rng.poisson(1.0, (min(100, resamples - at), len(per_group))) @ per_group)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        count, sx, sy, sxx, sxy = np.concatenate(drawn).T
+        slope = (sxy - sx * sy / count) / (sxx - sx * sx / count)
+        intercept = (sy - slope * sx) / count
+    whole = np.isfinite(slope) & np.isfinite(intercept)  # a resample of few rows may hold a single x
+    at = np.array([r["experience_years"] for r in grid])
+    low, high = np.quantile(intercept[whole, None] + slope[whole, None] * at, [0.025, 0.975], axis=0)
+    rows = [(r["point_index"], r["experience_years"], r["fitted"], float(lo), float(hi)) for r, lo, hi in zip(grid, low, high)]
+    return clean.sparkSession.createDataFrame(
+        rows, "point_index int, experience_years double, fitted double, lower double, upper double")
+
+
 def box_stats(clean: DataFrame, key: str, value: str = "Salary_LPA") -> DataFrame:
     """Quartiles, IQR, observed whiskers within 1.5 IQR, and outlier counts per group.
 

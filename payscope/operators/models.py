@@ -12,7 +12,7 @@ trees.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope import presets
+from payscope.operators import scoring
+from payscope.operators.cleaning import CleaningModel
 
 CATEGORY_COLUMNS = ["Job_Title", "Location", "Education_Level"]
 LABEL = "Salary_INR"
@@ -69,6 +71,29 @@ class PopulationStandardScaler(Estimator, _ScalerParams, DefaultParamsReadable,
                                              mean=float(r["m"] or 0.0), std=float(std))
 
 
+class SurveyCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns raw submissions into model input: fixed fill values, canonical categories, skill flags.
+
+    As first stage of a fitted pipeline it carries what cleaning learned from the
+    training rows, so that one ``transform`` scores raw rows. Rows without a salary
+    stay. Adds ``skill_flags`` and one column per flag.
+    """
+
+    cleaning = Param(Params._dummy(), "cleaning", "a CleaningModel as JSON", typeConverter=TypeConverters.toString)
+    skills = Param(Params._dummy(), "skills", "the skill vocabulary in order", typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, cleaning=None, skills=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vocab = self.getOrDefault(self.skills)
+        clean = CleaningModel.from_json(self.getOrDefault(self.cleaning)).fill_and_canonicalize(dataset)
+        flags = F.array(*scoring.substring_flags(F.col("Skills"), vocab))
+        return with_flag_columns(clean.withColumn("skill_flags", flags), len(vocab))
+
+
 def flag_columns(n_skills: int) -> list[str]:
     return [f"skill_flag_{i}" for i in range(n_skills)]
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators.cleaning import CleaningModel, fit_cleaning
-from payscope.sources.tables import load_category_rules, read_table
+from payscope.operators.versions import latest_versions
+from payscope.sources.tables import load_category_rules, read_table, salary_records
 
 
 def cleaning_model(spark: SparkSession, data_dir: str) -> CleaningModel:
@@ -20,3 +21,9 @@ def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     and the label filter reaches the Parquet scan.
     """
     return cleaning_model(spark, data_dir).transform(read_table(spark, data_dir, "salary_records"))
+
+
+def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every profile, cleaned with what these versions teach."""
+    latest = latest_versions(salary_records(spark, data_dir))
+    return fit_cleaning(latest, load_category_rules(spark, data_dir)).transform(latest)

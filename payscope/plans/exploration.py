@@ -84,6 +84,11 @@ def trend_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.trend_band(cleaned_records(spark, data_dir))
 
 
+def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% bootstrap band around the experience-salary line, for uneven spread and outliers."""
+    return describe.bootstrap_trend_band(cleaned_records(spark, data_dir), ["profile_id", "submitted_at"])
+
+
 def title_salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of salary in lakhs per canonical job title."""
     return describe.box_stats(cleaned_records(spark, data_dir), "Job_Title")

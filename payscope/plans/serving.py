@@ -41,7 +41,7 @@ def flagged_requests(spark: SparkSession, data_dir: str, valid_only: bool = True
     return scoring.with_flag_columns(v, scoring.exact_flags(F.col("skill_list"), vocab))
 
 
-def _valid_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scoring.LinearPayScorer, float]:
+def valid_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scoring.LinearPayScorer, float]:
     model = deployed_pay_model(spark, data_dir)
     scorer = scoring.LinearPayScorer(model, tuple(load_vocabulary(spark, data_dir)))
     return scoring.score_profiles(flagged_requests(spark, data_dir), scorer), scorer, model.mae
@@ -72,13 +72,13 @@ def request_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floored_salary_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployed-model score of each valid request, raw and with the rupee floor."""
-    scored, _, _ = _valid_scored(spark, data_dir)
+    scored, _, _ = valid_scored(spark, data_dir)
     return scored.select("request_id", "raw_score", "salary_inr")
 
 
 def salary_prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored score plus and minus the deployed model's test MAE, in rupees and lakhs."""
-    scored, _, mae = _valid_scored(spark, data_dir)
+    scored, _, mae = valid_scored(spark, data_dir)
     s = F.col("salary_inr")
     return scored.select(
         "request_id", s.alias("salary_inr"), (s - F.lit(mae)).alias("low_inr"), (s + F.lit(mae)).alias("high_inr"),
@@ -88,7 +88,7 @@ def salary_prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experience_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored salary in lakhs of each valid request at 0 to 20 years, all else unchanged."""
-    _, scorer, _ = _valid_scored(spark, data_dir)
+    _, scorer, _ = valid_scored(spark, data_dir)
     flags = scoring.flag_columns(len(scorer.vocabulary))
     years = F.explode(F.array(*[F.lit(float(y)) for y in presets.CURVE_YEARS])).alias("years")
     expanded = flagged_requests(spark, data_dir).select(
@@ -105,13 +105,13 @@ def missing_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uplifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, scorer, _ = _valid_scored(spark, data_dir)
+    scored, scorer, _ = valid_scored(spark, data_dir)
     return scoring.uplift_candidates(scored, scorer)
 
 
 def skill_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored gain from adding each missing vocabulary skill alone; gains above 1,000 only."""
-    scored, scorer, _ = _valid_scored(spark, data_dir)
+    scored, scorer, _ = valid_scored(spark, data_dir)
     return scoring.uplift_rows(scored, scorer).select("request_id", "skill", "skill_pos", "gain")
 
 
@@ -133,7 +133,7 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request scored with the deployed pay model."""
-    scored, scorer, mae = _valid_scored(spark, data_dir)
+    scored, scorer, mae = valid_scored(spark, data_dir)
     return score_batch_rows(scoring.uplift_candidates(scored, scorer), mae)
 
 

@@ -1,4 +1,4 @@
-"""Training, evaluating, tuning and exporting salary regressors with MLlib.
+"""Training, evaluating and tuning salary regressors with MLlib.
 
 Rows are the cleaned records with fifteen substring skill flags; the label is
 Salary_INR. The 80/20 split, the tuning sample and the cross-validation folds
@@ -10,7 +10,6 @@ shared checkpoint folder because every fit iterates over them.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import json
 import math
@@ -23,14 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope import presets
-from payscope.operators import models, scoring
-from payscope.operators.cleaning import CleaningModel
+from payscope.operators import models
 from payscope.operators.sampling import assign_segments, collapse_copies, expand_copies
-from payscope.plans.common import cleaning_model
-from payscope.plans.serving import validated_requests
 from payscope.plans.skills import flagged_records
-from payscope.sources.storage import checkpoint_root, path_exists, read_text, scratch_path, table_state, write_text
-from payscope.sources.tables import load_category_rules, load_vocabulary, table_path
+from payscope.sources.storage import checkpoint_root, scratch_path, table_state
+from payscope.sources.tables import load_vocabulary, table_path
 
 KEY = ["profile_id", "submitted_at"]
 SPLIT_SALT, SAMPLE_SALT, FOLD_SALT = "train-test-split", "tuning-sample", "cv-folds"
@@ -53,7 +49,7 @@ def data_state(spark: SparkSession, data_dir: str) -> str:
     return " ".join([data_dir, *(table_state(spark, table_path(data_dir, t)) for t in tables)])
 
 
-def _fresh(spark: SparkSession, data_dir: str, key: tuple, build):
+def fresh(spark: SparkSession, data_dir: str, key: tuple, build):
     """Keep expensive results (split rows, tuned models) until the application ends or the tables change."""
     application, state = spark.sparkContext.applicationId, data_state(spark, data_dir)
     stale = [k for k in _memo if k[0] != application or (k[1] == data_dir and k[2] != state)]
@@ -78,14 +74,14 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = presets.SEED) ->
         parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
         return rows.drop("_segment", "_n", "_copies").repartition(parts).checkpoint(eager=True)
 
-    return _fresh(spark, data_dir, ("split", seed), build)
+    return fresh(spark, data_dir, ("split", seed), build)
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir).where(F.col("split") == "train")
 
 
-def _test(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir).where(F.col("split") == "test")
 
 
@@ -187,9 +183,9 @@ def _fit(spark: SparkSession, data_dir: str, regressor) -> PipelineModel:
     return models.pipeline(regressor, n_skills).fit(_model_input(_train(spark, data_dir), n_skills))
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, fitted: PipelineModel) -> DataFrame:
+def test_predictions(spark: SparkSession, data_dir: str, fitted: PipelineModel) -> DataFrame:
     n_skills = len(load_vocabulary(spark, data_dir))
-    return fitted.transform(_model_input(_test(spark, data_dir), n_skills))
+    return fitted.transform(_model_input(test_rows(spark, data_dir), n_skills))
 
 
 def _elastic_net_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -209,7 +205,7 @@ def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions_of(spark: SparkSession, data_dir: str, regressor) -> DataFrame:
     fitted = _fit(spark, data_dir, regressor)
-    return _test_predictions(spark, data_dir, fitted).select(*KEY, "Salary_INR", "prediction")
+    return test_predictions(spark, data_dir, fitted).select(*KEY, "Salary_INR", "prediction")
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,10 +244,10 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test MAE, RMSE and R² of four regressors fitted on one seeded 80/20 split."""
     n_train = _train(spark, data_dir).count()
-    n_test = _test(spark, data_dir).count()
+    n_test = test_rows(spark, data_dir).count()
     tables = []
     for name, reg in _named_regressors(spark, data_dir).items():
-        preds = _test_predictions(spark, data_dir, _fit(spark, data_dir, reg))
+        preds = test_predictions(spark, data_dir, _fit(spark, data_dir, reg))
         m = models.metrics(preds).first()
         tables.append((name, m["mae"], m["rmse"], m["r2"], n_train, n_test))
     return spark.createDataFrame(
@@ -344,21 +340,22 @@ SEARCH_SPACES = {
 }
 
 
-def _search(spark: SparkSession, data_dir: str, which: str, spaces: dict | None = None):
+def search(spark: SparkSession, data_dir: str, which: str, spaces: dict | None = None):
+    """Settings, scores and refitted best model of a named search space, computed once."""
     space, draws = (spaces or SEARCH_SPACES)[which]
     key = ("search", which, json.dumps(space, sort_keys=True), draws)
-    return _fresh(spark, data_dir, key, lambda: random_search(spark, data_dir, space, draws))
+    return fresh(spark, data_dir, key, lambda: random_search(spark, data_dir, space, draws))
 
 
 def random_search_fast_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight of 27 fast-space settings by 3-fold mean R²; the best is refitted on all tuning rows."""
-    settings, scores, _ = _search(spark, data_dir, "fast")
+    settings, scores, _ = search(spark, data_dir, "fast")
     return _search_table(spark, settings, scores)
 
 
 def random_search_slow_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of 27 slow-space settings by 3-fold mean R²; the best is refitted on all tuning rows."""
-    settings, scores, _ = _search(spark, data_dir, "slow")
+    settings, scores, _ = search(spark, data_dir, "slow")
     return _search_table(spark, settings, scores)
 
 
@@ -372,180 +369,6 @@ def boosting_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i, math.sqrt(v)) for i, v in enumerate(losses)], "iter int, rmse double")
 
 
-# ---------------------------------------------------------------- export
-
-
-def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """One folder for each state of the tables, so that other data means another model."""
-    state = hashlib.sha256(data_state(spark, data_dir).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/payscope/models/tuned-salary-model-{state}"
-
-
-def tune_and_export(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                    spaces: dict | None = None) -> dict:
-    """Tune both spaces, keep the better on the test split, write model and metadata.
-
-    ``spaces`` maps "fast" and "slow" to (grid, draws); the defaults are the
-    two boosted-tree search spaces of the workflow. Returns the metadata, the
-    in-memory model and each space's best settings and mean CV R² (also
-    written beside the model as ``search_summary.json``). The cleaning that the
-    training rows went through and the in-memory model's test predictions are
-    written there too.
-    """
-    model_dir = model_dir or default_model_dir(spark, data_dir)
-
-    def build() -> dict:
-        vocab = load_vocabulary(spark, data_dir)
-        rules = load_category_rules(spark, data_dir)
-        cleaning = cleaning_model(spark, data_dir)
-        results = {}
-        for which in ("fast", "slow"):
-            settings, scores, best_model = _search(spark, data_dir, which, spaces)
-            m = models.metrics(_test_predictions(spark, data_dir, best_model)).first()
-            best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-            results[which] = {"model": best_model, "mae": m["mae"], "r2": m["r2"],
-                              "best_setting": settings[best], "mean_cv_r2": scores[best]}
-        chosen = "fast" if results["fast"]["r2"] >= results["slow"]["r2"] else "slow"
-        meta = {
-            "model_name": f"tuned_{chosen}", "mae": float(results[chosen]["mae"]), "r2": float(results[chosen]["r2"]),
-            "median_exp": cleaning.fills.median_experience,
-            "feature_columns": ["Job_Title", "Experience_Years", "Education_Level", "Location", *vocab],
-            "all_skills": vocab,
-            "job_titles": rules.canonical_values("title"),
-            "locations": rules.canonical_values("location"),
-            "education_levels": rules.canonical_values("education"),
-            "trained_on": data_state(spark, data_dir),
-        }
-        model = results[chosen]["model"]
-        saved = _test_predictions(spark, data_dir, model).select(*KEY, F.col("prediction").alias("prediction_saved"))
-        saved.dropDuplicates(KEY).write.mode("overwrite").parquet(f"{model_dir}/test_predictions")
-        model.write().overwrite().save(f"{model_dir}/model")
-        write_text(spark, f"{model_dir}/cleaning.json", cleaning.to_json())
-        summary = {w: {"best_setting": r["best_setting"], "mean_cv_r2": r["mean_cv_r2"],
-                       "test_mae": r["mae"], "test_r2": r["r2"]} for w, r in results.items()}
-        write_text(spark, f"{model_dir}/search_summary.json", json.dumps(summary))
-        write_text(spark, f"{model_dir}/metadata.json", json.dumps(meta))  # last: it marks a complete export
-        return {"metadata": meta, "model": model, "model_dir": model_dir, "summary": summary}
-
-    return _fresh(spark, data_dir, ("export", model_dir, json.dumps(spaces, sort_keys=True, default=str)), build)
-
-
-METADATA_SCHEMA = ("model_name string, mae double, r2 double, median_exp double, feature_columns array<string>, "
-                   "all_skills array<string>, job_titles array<string>, locations array<string>, "
-                   "education_levels array<string>")
-
-
-def tune_and_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported model's metadata row (the model itself is written beside it)."""
-    meta = tune_and_export(spark, data_dir)["metadata"]
-    cols = ["model_name", "mae", "r2", "median_exp", "feature_columns", "all_skills", "job_titles", "locations",
-            "education_levels"]
-    return spark.createDataFrame([tuple(meta[c] for c in cols)], METADATA_SCHEMA)
-
-
-def load_exported(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict]:
-    """Load an exported model and its metadata, failing clearly if either is missing or unreadable."""
-    try:
-        model = PipelineModel.load(f"{model_dir}/model")
-    except Exception as exc:
-        raise RuntimeError(f"the exported model under {model_dir}/model is missing or unreadable: {exc}") from exc
-    path = f"{model_dir}/metadata.json"
-    if not path_exists(spark, path):
-        raise RuntimeError(f"the model metadata {path} is missing")
-    try:
-        meta = json.loads(read_text(spark, path))
-    except Exception as exc:
-        raise RuntimeError(f"the model metadata {path} is unreadable: {exc}") from exc
-    return model, meta
-
-
-def _exported_model_dir(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
-    """The export folder, tuning and exporting first if nothing was exported there yet.
-
-    A model that was trained on other tables, or on an earlier state of these, is refused.
-    """
-    model_dir = model_dir or default_model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/metadata.json"):
-        tune_and_export(spark, data_dir, model_dir)
-    trained_on = json.loads(read_text(spark, f"{model_dir}/metadata.json")).get("trained_on")
-    if trained_on != data_state(spark, data_dir):
-        raise ValueError(f"the model under {model_dir} was trained on other data than {data_dir} now holds: {trained_on}")
-    return model_dir
-
-
-def reload_model_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Test-row predictions of the tuned model before it was saved, beside those of the reloaded model."""
-    model_dir = _exported_model_dir(spark, data_dir, model_dir)
-    loaded, _ = load_exported(spark, model_dir)
-    again = _test_predictions(spark, data_dir, loaded).select(*KEY, F.col("prediction").alias("prediction_loaded"))
-    saved = spark.read.parquet(f"{model_dir}/test_predictions")
-    return again.join(saved, KEY).select(*KEY, "prediction_saved", "prediction_loaded")
-
-
-def predict_raw_records(spark: SparkSession, raw: DataFrame, model_dir: str) -> DataFrame:
-    """Floored salary of raw submissions, cleaned as the exported model's training rows were.
-
-    Every row is scored, with or without a salary of its own.
-    """
-    model, meta = load_exported(spark, model_dir)
-    cleaning = CleaningModel.from_json(read_text(spark, f"{model_dir}/cleaning.json"))
-    clean = cleaning.fill_and_canonicalize(raw)
-    flags = F.array(*scoring.substring_flags(F.col("Skills"), meta["all_skills"]))
-    rows = models.with_flag_columns(clean.withColumn("skill_flags", flags), len(meta["all_skills"]))
-    return model.transform(rows).select(*KEY, scoring.floored(F.col("prediction")).alias("salary_inr"))
-
-
-def experience_curve_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Exported model's floored salary in lakhs of each valid request at 0 to 20 years, all else unchanged."""
-    model, meta = load_exported(spark, _exported_model_dir(spark, data_dir, model_dir))
-    years = F.explode(F.array(*[F.lit(float(y)) for y in presets.CURVE_YEARS])).alias("Experience_Years")
-    rows = _request_rows(spark, data_dir, meta["all_skills"]).drop("Experience_Years").select("*", years)
-    scored = model.transform(models.with_flag_columns(rows, len(meta["all_skills"])))
-    salary = scoring.floored(F.col("prediction")) / F.lit(presets.RUPEES_PER_LAKH)
-    return scored.select("request_id", F.col("Experience_Years").alias("years"), salary.alias("salary_lpa"))
-
-
-def _request_rows(spark: SparkSession, data_dir: str, vocab: list[str]) -> DataFrame:
-    """Valid requests with the columns that a trained model reads."""
-    return validated_requests(spark, data_dir).where("is_valid").select(
-        "request_id", "Job_Title", "Location", "Education_Level", "Experience_Years",
-        F.array(*scoring.exact_flags(F.col("skill_list"), vocab)).alias("skill_flags"))
-
-
-def score_requests_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Valid requests scored by the exported model: floored salary, ±MAE range, top three skill gains.
-
-    Every request is expanded into itself plus one variant per missing
-    vocabulary skill, all variants are scored by one ``transform``, and gains
-    are regrouped per request (at most sixteen rows each).
-    """
-    model, meta = load_exported(spark, _exported_model_dir(spark, data_dir, model_dir))
-    vocab = meta["all_skills"]
-    valid = _request_rows(spark, data_dir, vocab)
-    variants = F.array(F.lit(-1), *[F.lit(i) for i in range(len(vocab))])
-    expanded = valid.select("*", F.explode(variants).alias("_added")).where(
-        (F.col("_added") < 0) | (F.col("skill_flags")[F.greatest(F.col("_added"), F.lit(0))] == 0))
-    expanded = expanded.withColumn("skill_flags", F.transform(
-        "skill_flags", lambda f, i: F.when(i == F.col("_added"), F.lit(1)).otherwise(f)))
-    scored = model.transform(models.with_flag_columns(expanded, len(vocab))).withColumn(
-        "score", scoring.floored(F.col("prediction")))
-    per_request = scored.groupBy("request_id").agg(
-        F.max(F.when(F.col("_added") < 0, F.col("score"))).alias("salary_inr"),
-        F.collect_list(F.when(F.col("_added") >= 0, F.struct("_added", "score"))).alias("_v"))
-    names = F.array(*[F.lit(s) for s in vocab])
-    gains = F.transform("_v", lambda v: F.struct(
-        (v["score"] - F.col("salary_inr")).alias("gain"), v["_added"].alias("_pos")))
-    kept = F.filter(gains, lambda g: g["gain"] > F.lit(presets.MIN_RECOMMENDED_GAIN_INR))
-    ranked = F.slice(F.sort_array(F.transform(kept, lambda g: F.struct(
-        (-g["gain"]).alias("k1"), g["_pos"].alias("k2"), g["gain"].alias("gain")))), 1, presets.TOP_RECOMMENDATIONS)
-    recs = F.transform(ranked, lambda r: F.struct(F.element_at(names, r["k2"] + 1).alias("skill"),
-                                                  r["gain"].alias("gain_inr")))
-    mae = float(meta["mae"])
-    return per_request.select(
-        "request_id", "salary_inr", (F.col("salary_inr") - F.lit(mae)).alias("low_inr"),
-        (F.col("salary_inr") + F.lit(mae)).alias("high_inr"), recs.alias("recommendations"))
-
-
 def run_compare_regressors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the regressor comparison (test MAE, RMSE and R² per model) as a table."""
     regressor_metrics(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/regressor_metrics")

@@ -1,12 +1,16 @@
 """Tune, export, reload and score with the exported model (small search spaces)."""
 
 import json
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.plans import training
+from payscope import presets
+from payscope.operators import models, scoring
+from payscope.plans import ingest, trained_model, training
+from payscope.sources.storage import read_text
 from payscope.sources.tables import read_table
 
 SMALL_SPACES = {
@@ -18,7 +22,7 @@ SMALL_SPACES = {
 @pytest.fixture(scope="module")
 def exported(spark, small_dir):
     model_dir = tempfile.mkdtemp(prefix="run-export-") + "/tuned"
-    return training.tune_and_export(spark, small_dir, model_dir, spaces=SMALL_SPACES)
+    return trained_model.tune_and_export(spark, small_dir, model_dir, spaces=SMALL_SPACES)
 
 
 def test_metadata_and_summary(spark, small_dir, exported):
@@ -26,19 +30,19 @@ def test_metadata_and_summary(spark, small_dir, exported):
     assert meta["model_name"] in ("tuned_fast", "tuned_slow")
     assert meta["feature_columns"][:4] == ["Job_Title", "Experience_Years", "Education_Level", "Location"]
     assert meta["all_skills"] == meta["feature_columns"][4:] and len(meta["all_skills"]) == 15
-    summary = json.loads(training.read_text(spark, f"{exported['model_dir']}/search_summary.json"))
+    summary = json.loads(read_text(spark, f"{exported['model_dir']}/search_summary.json"))
     assert set(summary) == {"fast", "slow"}
 
 
 def test_reloaded_model_predicts_exactly_the_same(spark, small_dir, exported):
-    df = training.reload_model_predictions(spark, small_dir, exported["model_dir"])
-    assert df.count() == training._test(spark, small_dir).count()
+    df = trained_model.reload_model_predictions(spark, small_dir, exported["model_dir"])
+    assert df.count() == training.test_rows(spark, small_dir).count()
     assert df.where(F.col("prediction_saved") != F.col("prediction_loaded")).count() == 0
 
 
 def test_scoring_with_exported_model_obeys_its_laws(spark, small_dir, exported):
     mae = exported["metadata"]["mae"]
-    rows = training.score_requests_trained_model(spark, small_dir, exported["model_dir"]).collect()
+    rows = trained_model.score_requests_trained_model(spark, small_dir, exported["model_dir"]).collect()
     assert rows
     for r in rows:
         assert r["salary_inr"] >= 300_000
@@ -47,19 +51,54 @@ def test_scoring_with_exported_model_obeys_its_laws(spark, small_dir, exported):
         assert all(x["gain_inr"] > 1000 for x in r["recommendations"])
 
 
-def test_raw_records_are_scored_as_test_rows_were(spark, small_dir, exported):
+def test_one_transform_of_raw_records_predicts_as_for_cleaned_ones(spark, small_dir, exported):
     raw = read_table(spark, small_dir, "salary_records")
-    scored = training.predict_raw_records(spark, raw, exported["model_dir"])
+    loaded, _ = trained_model.load_exported(spark, exported["model_dir"])
+    scored = trained_model.score_raw_rows(raw, loaded).select(*training.KEY, "prediction")
     assert scored.count() == raw.count()
-    seen = training.reload_model_predictions(spark, small_dir, exported["model_dir"]).join(scored, training.KEY)
-    expected = F.greatest(F.col("prediction_saved"), F.lit(300_000.0))
-    assert seen.count() > 0 and seen.where(F.abs(F.col("salary_inr") - expected) > 1e-6).count() == 0
+    seen = trained_model.reload_model_predictions(spark, small_dir, exported["model_dir"]).join(scored, training.KEY)
+    assert seen.count() > 0 and seen.where(F.abs(F.col("prediction") - F.col("prediction_saved")) > 1e-6).count() == 0
+
+
+def test_uploads_are_scored_whole_and_on_their_own(spark, small_dir, exported):
+    folder = tempfile.mkdtemp(prefix="run-uploads-")
+    for name in ("category_rules", "skill_vocabulary", "salary_records"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    lines = read_table(spark, small_dir, "survey_csv_lines")
+    one_file = lines.agg(F.max("file_name")).first()[0]
+    lines.where(F.col("file_name") == one_file).write.parquet(f"{folder}/survey_csv_lines.parquet")
+    every = trained_model.score_uploaded_surveys(spark, small_dir, exported["model_dir"])
+    assert every.count() == ingest.ingest_survey_csv(spark, small_dir).count()
+    assert every.where("predicted_inr < 300000 or predicted_inr is null or size(skill_flags) != 15").isEmpty()
+    with pytest.raises(ValueError, match="trained on other data"):
+        trained_model.score_uploaded_surveys(spark, folder, exported["model_dir"])
+    loaded, _ = trained_model.load_exported(spark, exported["model_dir"])
+    alone = trained_model.score_raw_rows(ingest.ingest_survey_csv(spark, folder), loaded)
+    both = alone.select("file_name", "line_no", F.col("predicted_inr").alias("alone")).join(every, ["file_name", "line_no"])
+    assert both.count() == alone.count() > 0 and both.where("alone != predicted_inr").isEmpty()
+    profile = ["Job_Title", "Experience_Years", "Education_Level", "Location", "skill_flags"]
+    assert every.groupBy(profile).agg(F.countDistinct("predicted_inr").alias("n")).where("n > 1").isEmpty()
+
+
+def test_experience_curve_equals_scoring_every_year(spark, small_dir, exported):
+    model, meta = trained_model.load_exported(spark, exported["model_dir"])
+    steps = trained_model.experience_steps(model, [float(y) for y in presets.CURVE_YEARS])
+    assert 1 < len(steps) < 21 and sorted(y for group in steps.values() for y in group) == presets.CURVE_YEARS
+    requests = trained_model._request_rows(spark, small_dir, meta["all_skills"]).drop("Experience_Years")
+    rows = requests.select("*", F.explode(F.sequence(F.lit(0), F.lit(20))).alias("years"))
+    rows = rows.withColumn("Experience_Years", F.col("years").cast("double"))
+    scored = trained_model._after_cleaning(model).transform(models.with_flag_columns(rows, 15)).select(
+        "request_id", "years", (scoring.floored(F.col("prediction")) / 100_000).alias("want"))
+    curve = trained_model.experience_curve_trained_model(spark, small_dir, exported["model_dir"])
+    met = curve.join(scored, ["request_id", "years"])
+    assert curve.count() == scored.count() == met.count() > 0
+    assert met.where(F.abs(F.col("salary_lpa") - F.col("want")) > 1e-9).isEmpty()
 
 
 def test_experience_curve_passes_through_the_request_score(spark, small_dir, exported):
-    curve = training.experience_curve_trained_model(spark, small_dir, exported["model_dir"])
+    curve = trained_model.experience_curve_trained_model(spark, small_dir, exported["model_dir"])
     assert curve.groupBy("request_id").agg(F.countDistinct("years").alias("n")).where("n != 21").count() == 0
-    scores = training.score_requests_trained_model(spark, small_dir, exported["model_dir"]).select("request_id", "salary_inr")
+    scores = trained_model.score_requests_trained_model(spark, small_dir, exported["model_dir"]).select("request_id", "salary_inr")
     asked = read_table(spark, small_dir, "score_requests").select("request_id", F.col("Experience_Years").alias("years"))
     met = curve.join(asked, ["request_id", "years"]).join(scores, "request_id")
     assert met.count() > 0 and met.where(F.abs(F.col("salary_lpa") * 100_000 - F.col("salary_inr")) > 1e-3).count() == 0
@@ -67,7 +106,7 @@ def test_experience_curve_passes_through_the_request_score(spark, small_dir, exp
 
 def test_model_of_other_data_is_refused(spark, odd_dir, exported):
     with pytest.raises(ValueError, match="trained on other data"):
-        training.reload_model_predictions(spark, odd_dir, exported["model_dir"])
+        trained_model.reload_model_predictions(spark, odd_dir, exported["model_dir"])
 
 
 def test_changed_table_is_split_anew(spark, small_dir):
@@ -83,4 +122,4 @@ def test_changed_table_is_split_anew(spark, small_dir):
 
 def test_missing_export_fails_clearly(spark):
     with pytest.raises(RuntimeError, match="missing or unreadable"):
-        training.load_exported(spark, tempfile.mkdtemp(prefix="run-none-"))
+        trained_model.load_exported(spark, tempfile.mkdtemp(prefix="run-none-"))

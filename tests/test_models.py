@@ -38,7 +38,7 @@ def test_pipeline_round_trip_predicts_the_same(spark, small_dir):
     path = tempfile.mkdtemp(prefix="run-model-") + "/model"
     fitted.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
-    test = training._model_input(training._test(spark, small_dir), 15)
+    test = training._model_input(training.test_rows(spark, small_dir), 15)
     a = fitted.transform(test).select("profile_id", "submitted_at", F.col("prediction").alias("a"))
     b = loaded.transform(test).select("profile_id", "submitted_at", F.col("prediction").alias("b"))
     joined = a.join(b, ["profile_id", "submitted_at"])
