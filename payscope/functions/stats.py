@@ -9,7 +9,7 @@ group's sorted values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.sources.storage import checkpoint_root
@@ -76,3 +76,46 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     grouped = spans.groupBy(*keys).agg(
         *found, F.sum(F.col("_c") * F.col("_v")).alias("_sum"), F.max("_n").alias("_n"))
     return grouped.select(*keys, *out)
+
+
+# A median is found by counting values in so many steps on each side of zero.
+MEDIAN_STEPS, STEPS_PER_UNIT = 1 << 15, 16
+LARGEST = 1e300
+
+
+def median_step(value: Column) -> Column:
+    """The step of a value on a fixed scale; all values far from zero share the outermost ones."""
+    scaled = F.least(F.greatest(value * STEPS_PER_UNIT, F.lit(-float(MEDIAN_STEPS))), F.lit(float(MEDIAN_STEPS)))
+    return F.floor(scaled).cast("double")
+
+
+def median_of_steps(values: DataFrame, value: str, steps: list[tuple]) -> float | None:
+    """Exact median of a column from the counts of its steps (least value, greatest value, count).
+
+    Where a middle value lies in a step with different values, that step alone is counted
+    again in finer steps, so no task ever holds all distinct values.
+    """
+    n = sum(count for _, _, count in steps)
+    if not n:
+        return None
+    return (_value_at(values, value, steps, (n - 1) // 2) + _value_at(values, value, steps, n // 2)) / 2
+
+
+def _value_at(values: DataFrame, value: str, steps: list[tuple], position: int) -> float:
+    """The value with so many smaller ones before it."""
+    while True:
+        for low, high, count in sorted(steps):
+            if position < count:
+                break
+            position -= count
+        if low == high:
+            return low
+        least, greatest = max(low, -LARGEST), min(high, LARGEST)
+        width = (greatest / MEDIAN_STEPS - least / MEDIAN_STEPS) or 5e-324
+        at = F.col(value)
+        step = F.floor(F.greatest(F.least(at, F.lit(greatest)), F.lit(least)) / width - F.lit(least / width))
+        inside = values.where(at.between(low, high)).select(at.alias("_v"), step.alias("_step"))
+        finer = [tuple(r)[1:] for r in inside.groupBy("_step").agg(F.min("_v"), F.max("_v"), F.count("*")).collect()]
+        if len(finer) == 1:  # neighbouring numbers that no step can part
+            finer = [(r["_v"], r["_v"], r["count"]) for r in inside.groupBy("_v").count().collect()]
+        steps = finer

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from payscope import presets
 from payscope.functions.rules import canonicalize_columns
+from payscope.functions.stats import median_of_steps, median_step
 from payscope.sources.tables import CategoryRules, nan_to_null
 
 CLEAN_COLUMNS = [
@@ -52,25 +53,29 @@ class FillValues:
 def learn_fill_values(labelled: DataFrame) -> FillValues:
     """Fill values over already-labelled rows, repeats counted each time.
 
-    One aggregation counts every distinct experience value and every distinct
-    raw degree and city spelling (combined map side). The exact median and the
-    modes come from those counts; equally frequent spellings go to the smallest.
+    One aggregation counts experience in small steps and every distinct raw degree and
+    city spelling (combined map side). The exact median and the modes come from those
+    counts; equally frequent spellings go to the smallest.
     """
-    nothing = {"s": F.lit(None).cast("string"), "d": F.lit(None).cast("double")}
+    experience = nan_to_null("Experience_Years").cast("double")
+    nothing = {"s": F.lit(None).cast("string"), "step": F.lit(None).cast("double"), "d": F.lit(None).cast("double")}
 
     def entry(name: str, **given) -> Column:
         return F.struct(F.lit(name).alias("f"), *[c.alias(k) for k, c in (nothing | given).items()])
 
     counts = labelled.select(F.explode(F.array(
-        entry("experience", d=nan_to_null("Experience_Years")),
+        entry("experience", step=median_step(experience), d=experience),
         entry("education", s=F.col("Education_Level").cast("string")),
         entry("location", s=F.col("Location").cast("string")),
-    )).alias("e")).select("e.*").where("s is not null or d is not null").groupBy("f", "s", "d").count()
+    )).alias("e")).select("e.*").where("s is not null or d is not null").groupBy("f", "s", "step").agg(
+        F.count("*").alias("count"), F.min("d").alias("low"), F.max("d").alias("high"))
+    step = F.when(F.col("step").isNotNull(), F.struct("low", "high", "count"))
     fills = {r["f"]: r for r in counts.groupBy("f").agg(
-        F.percentile("d", 0.5, F.col("count")).alias("median"),
+        F.collect_list(step).alias("steps"),
         F.min(F.struct((-F.col("count")).alias("fewer"), "s"))["s"].alias("mode")).collect()}
+    steps = [tuple(r) for r in fills["experience"]["steps"]] if "experience" in fills else []
     return FillValues(
-        median_experience=fills["experience"]["median"] if "experience" in fills else None,
+        median_experience=median_of_steps(labelled.select(experience.alias("d")), "d", steps),
         mode_education=fills["education"]["mode"] if "education" in fills else None,
         mode_location=fills["location"]["mode"] if "location" in fills else None,
     )
