@@ -142,25 +142,32 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _number_type(vectors: DataFrame) -> type:
+    """NumPy's type for the components as they are stored."""
+    return np.float32 if vectors.schema["vector"].dataType.elementType.simpleString() == "float" else np.float64
+
+
 def _points(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
-    """Distinct vectors of each label with their buckets."""
+    """Distinct vectors of each label, as stored, with their buckets."""
+    stored = _number_type(vectors)
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in by_length(batch.column("vector")):
-                points, own = unit(matrix), batch.take(pa.array(rows))
-                codes = buckets(points, tables, probes).reshape(len(rows), -1)
+                own = batch.take(pa.array(rows))
+                codes = buckets(unit(matrix), tables, probes).reshape(len(rows), -1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     own.column("label"), own.column("id"), own.column("copies"),
                     pa.array(np.full(len(rows), matrix.shape[1]), pa.int32()),
-                    pa.array([v.tobytes() for v in points], pa.binary()),
-                    pa.array(list(codes), pa.list_(pa.int64()))], ["label", "id", "copies", "size", "vector", "codes"])
+                    pa.array([v.tobytes() for v in matrix.astype(stored)], pa.binary()),
+                    pa.array(list(codes), pa.list_(pa.int32()))], ["label", "id", "copies", "size", "vector", "codes"])
 
     label = vectors.schema["label"].dataType.simpleString()
     return vectors.select("label", "id", "copies", "vector").mapInArrow(
-        compute, f"label {label}, id long, copies long, size int, vector binary, codes array<long>")
+        compute, f"label {label}, id long, copies long, size int, vector binary, codes array<int>")
 
 
-def _block_links(points: DataFrame, min_cosine: float, tables: int, probes: int, chunk_points: int) -> DataFrame:
+def _block_links(points: DataFrame, stored: type, min_cosine: float, tables: int, probes: int, chunk_points: int) -> DataFrame:
     """(id, links, root) from every block where points meet."""
     entries = points.select("*", F.posexplode("codes").alias("at", "bucket")).withColumns({
         "table": F.floor(F.col("at") / probes).cast("int"), "home": F.col("at") % probes == 0})
@@ -178,9 +185,10 @@ def _block_links(points: DataFrame, min_cosine: float, tables: int, probes: int,
             if len(rows) < 2 or not any(rows["home"].to_pylist()):
                 continue
             block = {k: rows[k].to_numpy() for k in ("id", "copies", "table", "bucket", "low", "high", "chunk", "home")}
-            block["vector"] = np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(len(rows), -1)
+            matrix = np.frombuffer(b"".join(rows["vector"].to_pylist()), stored).reshape(len(rows), -1)
+            block["vector"] = unit(matrix.astype(np.float64))
             codes = rows["codes"].combine_chunks()
-            block["codes"] = codes.flatten().to_numpy().reshape(len(rows), tables, probes)
+            block["codes"] = codes.flatten().to_numpy().astype(np.int64).reshape(len(rows), tables, probes)
             ids, counts, roots = _link_block(block, min_cosine)
             if len(ids):
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(roots)], ["id", "links", "root"])
@@ -203,7 +211,7 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables
     same = known.groupBy("label", "h1", "h2", F.col("embedding").alias("vector"))
     distinct = written(same.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     points = written(_points(distinct, tables, probes), "hashed-vectors")
-    found = written(_block_links(points, min_cosine, tables, probes, chunk_points), "vector-links")
+    found = written(_block_links(points, _number_type(distinct), min_cosine, tables, probes, chunk_points), "vector-links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     result = written(distinct.drop("vector").join(counts, "id", "left").join(groups, "id", "left").select(
