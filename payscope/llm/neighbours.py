@@ -9,8 +9,8 @@ and enough for a full result. All of those are compared with the query exactly.
 Equal vectors are one point, so that many copies of one do not end the searches for
 others early.
 
-Vectors are dealt into blocks of bounded size, each with a forest of its own, and
-queries, in blocks as well, visit every one. The best of all blocks are merged.
+Vectors are dealt into blocks of bounded size. Each is shuffled once and gets a forest of
+its own, which the queries then pass in batches. The best of all blocks are merged.
 Embeddings without clusters, whose nearest neighbours are hardly nearer than the
 rest, set the default share: it keeps recall above 0.9 for them.
 
@@ -22,6 +22,7 @@ finds rows with its own id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,6 @@ TREES = 48
 BITS = 16
 MIN_SHARE = 0.4
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 512
 SEED = 23
 
 
@@ -87,29 +87,51 @@ def equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return first, np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])
 
 
+class Block:
+    """The vectors of one block, ready to be searched."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        first, self.copies = equal_rows(vectors)
+        self.points = unit(vectors[first])
+        self.forest = Forest(self.points)
+        self.norms = np.sqrt((vectors * vectors).sum(1))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int = NEIGHBOURS,
+               min_share: float = MIN_SHARE) -> list[tuple[int, int, float]]:
+        """(query, neighbour, cosine) of each query's k best in the block, ties to smaller ids."""
+        ids, points, share, out = self.ids, self.points, math.ceil(min_share * len(self.points)), []
+        for at in range(0, len(queries), 128):
+            some = unit(queries[at : at + 128])
+            for query_id, query, direction, ranges in zip(
+                    query_ids[at : at + 128].tolist(), queries[at : at + 128], some, self.forest.ranges(some)):
+                enough = k + np.count_nonzero(ids == query_id)  # points that hold nothing but the query's id drop out
+                found = self.forest.candidates(ranges, min(len(points), max(share, enough)))
+                near = points[found] @ direction
+                if len(found) > enough:  # rounding may part equal directions: keep all that could be among the best
+                    found = found[near >= np.partition(near, -enough)[-enough] - 1e-9]
+                found = np.concatenate([self.copies[i] for i in found.tolist()])
+                found = found[ids[found] != query_id]
+                exact = (self.vectors[found] * query).sum(1) / (self.norms[found] * np.sqrt((query * query).sum()))
+                for i in np.lexsort((ids[found], -exact))[:k].tolist():
+                    out.append((query_id, int(ids[found[i]]), float(exact[i])))
+        return out
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  k: int = NEIGHBOURS, min_share: float = MIN_SHARE) -> list[tuple[int, int, float]]:
-    """(query, neighbour, cosine) of each query's k best in a block, ties to smaller ids."""
-    first, copies = equal_rows(vectors)
-    points = unit(vectors[first])
-    forest = Forest(points)
-    share, out = math.ceil(min_share * len(points)), []
-    norms = np.sqrt((vectors * vectors).sum(1))
-    for at in range(0, len(queries), 128):
-        some = unit(queries[at : at + 128])
-        for query_id, query, direction, ranges in zip(
-                query_ids[at : at + 128].tolist(), queries[at : at + 128], some, forest.ranges(some)):
-            enough = k + np.count_nonzero(ids == query_id)  # points that hold nothing but the query's id drop out
-            found = forest.candidates(ranges, min(len(points), max(share, enough)))
-            near = points[found] @ direction
-            if len(found) > enough:  # rounding may part equal directions: keep all that could be among the best
-                found = found[near >= np.partition(near, -enough)[-enough] - 1e-9]
-            found = np.concatenate([copies[i] for i in found.tolist()])
-            found = found[ids[found] != query_id]
-            exact = (vectors[found] * query).sum(1) / (norms[found] * np.sqrt((query * query).sum()))
-            for i in np.lexsort((ids[found], -exact))[:k].tolist():
-                out.append((query_id, int(ids[found[i]]), float(exact[i])))
-    return out
+    """Build a block and search it."""
+    return Block(ids, vectors).search(query_ids, queries, k, min_share)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int, bool], np.ndarray, np.ndarray]]:
+    """(size, block, asks), ids and vectors of each stretch of a sorted batch."""
+    keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("size", "block", "asks")], 1)
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1 if len(keys) else []
+    for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+        if b > a:
+            part = batch.slice(a, b - a)
+            yield tuple(keys[a].tolist()), part.column("id").to_numpy(), by_length(part.column("vector"))[0][1]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, min_share: float = MIN_SHARE) -> DataFrame:
@@ -120,25 +142,30 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, m
     known = written(vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"),
         F.size("embedding").alias("size"), F.coalesce(is_query, F.lit(False)).alias("asks")), "search-vectors")
-    n, n_queries = known.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, turns = max(1, math.ceil(n / BLOCK_VECTORS)), max(1, math.ceil(n_queries / BLOCK_QUERIES))
-    block, turn = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id"), F.lit(turns))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    index = known.select("size", block.alias("block"), every(turns).alias("turn"), F.lit(False).alias("asks"), "id", "vector")
-    asked = known.where("asks").select("size", every(blocks).alias("block"), turn.alias("turn"), "asks", "id", "vector")
-
-    def search(rows: pa.Table) -> pa.Table:
-        rows, found = rows.combine_chunks(), []
-        asks = rows["asks"].to_numpy()
-        if len(rows) and asks.any() and not asks.all():
-            ids = rows["id"].to_numpy()
-            matrix = by_length(rows["vector"].combine_chunks())[0][1]
-            found = search_block(ids[~asks], matrix[~asks], ids[asks], matrix[asks], k, min_share)
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
-                        ["query_id", "vec_id", "score"])
-
-    found = index.union(asked).groupBy("size", "block", "turn").applyInArrow(search, "query_id long, vec_id long, score double")
+    n = known.count()
+    blocks = max(1, math.ceil(n / BLOCK_VECTORS))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    index = known.select("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "id", "vector")
+    asked = known.where("asks").select("size", every.alias("block"), "asks", "id", "vector")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block, at = [], None, None  # a block's vectors come first, then its queries
+        for batch in batches:
+            for (size, number, asks), ids, vectors in _runs(batch):
+                if (size, number) != at:
+                    held, block, at = [], None, (size, number)
+                if not asks:
+                    held.append((ids, vectors))
+                elif held or block:
+                    block = block or Block(*map(np.concatenate, zip(*held)))
+                    held = []
+                    columns = zip(*block.search(ids, vectors, k, min_share))
+                    found = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))]
+                    if found:
+                        yield pa.RecordBatch.from_arrays(found, ["query_id", "vec_id", "score"])
+
+    met = index.union(asked).repartition("size", "block").sortWithinPartitions("size", "block", "asks")
+    found = met.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
