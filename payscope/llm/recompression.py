@@ -16,11 +16,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 
 ROUNDS = 3
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)
 FAR = np.int64(1 << 40)
+# Sums of powers can be made to agree for long words, so those are named by XXH64.
+LONG_WORD = 16
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -63,6 +66,9 @@ class Words:
         start, stop = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         values = mixed(np.arange(1, 257, dtype=np.uint64))[data]
         names = RangeHash(values, BYTE_BASE).of(start, stop)
+        long_ = np.flatnonzero(stop - start > LONG_WORD)
+        whole = data.data
+        names[long_] = [xxhash.xxh64_intdigest(whole[a:b]) for a, b in zip(start[long_].tolist(), stop[long_].tolist())]
         return Words(names, np.searchsorted(start, np.r_[0, np.cumsum(sizes)]))
 
 
@@ -158,6 +164,13 @@ def window_anchors(words: Words, window: int, rounds: int = ROUNDS) -> tuple[np.
     return start, key, place
 
 
+def stretch_hashes(words: Words, start: np.ndarray, size: np.ndarray, window: int) -> np.ndarray:
+    """Hashes of stretches of ``size`` windows each, made of the hashes of all their windows."""
+    each = np.arange(max(0, len(words.names) - window + 1))
+    hashed = RangeHash(words.names, WORD_BASES[0]).of(each, each + window)
+    return RangeHash(mixed(hashed), WORD_BASES[1]).of(start, start + size)
+
+
 def window_hashes(words: Words, start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes, of 64 and 32 bits, of the windows that begin at these words."""
     first = RangeHash(words.names, WORD_BASES[0]).of(start, start + window)

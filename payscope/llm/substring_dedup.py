@@ -6,8 +6,8 @@ the same one) is removed. Four Spark steps find these windows:
 
 1. Recompression (see ``recompression``) gives each window a name from its inside.
    Neighbouring windows named after the same place form a stretch of words.
-2. Stretches meet by name. A name that occurs once rules out a repeat, and of equal
-   stretches all but the earliest are repeats as a whole.
+2. Stretches meet by name and content. Of equal ones all but the earliest are repeats as
+   a whole. A name that always has the same content rules out other repeats.
 3. Where one name has different stretches, their windows are compared one by one, by
    96-bit hashes of their words.
 4. The words of all repeated windows are taken out.
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.bpe import text_chunks
-from payscope.llm.recompression import WORD_BASES, RangeHash, Words, mixed, window_anchors, window_hashes
+from payscope.llm.recompression import Words, mixed, stretch_hashes, window_anchors, window_hashes
 from payscope.llm.storage import written
 
 WINDOW_WORDS = 20
@@ -77,7 +77,7 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                 runs = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)])
                 size = np.diff(np.r_[runs, len(start)])
                 start, key = start[runs], key[runs]
-                content = RangeHash(words.names, WORD_BASES[1]).of(start, start + size - 1 + window)
+                content = stretch_hashes(words, start, size, window)
                 text = np.searchsorted(words.first, start, "right") - 1
                 at = start - words.first[text]
                 first, later = _first_and_later(key, content, _places(batch, part, text, at))
@@ -136,10 +136,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
     tag = F.lit(0) if repeated_ids.isEmpty() else F.hash("text")
     texts = docs.select("doc_id", tag.alias("tag"), "text")
-    same_name, place = Window.partitionBy("name"), ["doc_id", "tag", "at"]
-    met = _stretches(texts, window).repartition("name")
-    met = met.withColumn("rank", F.rank().over(Window.partitionBy("name", "content").orderBy(*place)))
-    met = met.withColumn("differ", F.min("content").over(same_name) != F.max("content").over(same_name))
+    place = ["doc_id", "tag", "at"]
+    named = written(_stretches(texts, window), "stretches")
+    differ = named.groupBy("name").agg((F.min("content") != F.max("content")).alias("differ")).where("differ")
+    met = named.withColumn("rank", F.rank().over(Window.partitionBy("name", "content").orderBy(*place)))
+    met = met.join(written(differ, "names-to-compare"), "name", "left")
     met = met.withColumn("repeats", F.col("known") | (F.col("rank") > 1)).where("repeats or differ")
     met = written(met.select(*place, "size", "repeats"), "shared-stretches")
     found = _earlier_windows(_with_ranges(texts, met.where("not repeats"), "inner"), window)
