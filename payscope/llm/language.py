@@ -10,7 +10,9 @@ its score (ties: the first in code-point order).
 Training takes a bounded number of labelled documents per language
 (``per_language``, by a hash of their ids) and splices short runs of their words
 into mixed sequences, so that the model also learns to follow a change of language.
-Prediction reads every text whole.
+Prediction reads every text whole. Long texts are cut into blocks that advance side by
+side: a small matrix sums up what each block does to the probabilities that enter it, so
+all blocks start and end as they would in one long pass.
 
 Null text, and text without a letter, is ``und`` with score 0. With no labelled
 document to learn from, every text is ``und``.
@@ -42,7 +44,8 @@ NGRAM_SIZES = (2, 3, 4)
 SEQUENCE_WORDS = 64
 RUN_WORDS = (4, 40)
 STEPS = 40
-CHUNK_CHARS = 8 << 20
+CHUNK_CHARS = 2 << 20
+BLOCK_WORDS = 512
 CACHED_WORDS = 200_000
 LETTERS = regex.compile(r"\p{L}+")
 
@@ -67,23 +70,26 @@ def ngram_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(features)
 
 
-def forward_backward(scores: np.ndarray, active: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(scores: np.ndarray, active: np.ndarray, transitions: np.ndarray,
+                     enter: np.ndarray | None = None, leave: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Word probabilities, and expected transition counts.
 
     ``scores`` holds non-negative emission weights of several sequences, ordered by
     word position and, within one, by sequence; the longest sequence comes first and
-    ``active[t]`` sequences have a word at position t.
+    ``active[t]`` sequences have a word at position t. ``enter`` and ``leave`` weigh the
+    states before and after each sequence, where it continues others.
     """
     at = np.r_[0, np.cumsum(active)]
     forward = np.empty_like(scores)
-    state = scores[: at[1]] / scores[: at[1]].sum(1, keepdims=True)
+    state = scores[: at[1]] * (1 if enter is None else enter)
+    state /= state.sum(1, keepdims=True)
     forward[: at[1]] = state
     for t in range(1, len(active)):
         state = (state[: active[t]] @ transitions) * scores[at[t] : at[t + 1]]
         state /= state.sum(1, keepdims=True)
         forward[at[t] : at[t + 1]] = state
     expected = np.zeros_like(transitions)
-    behind = np.ones((active[0], scores.shape[1]), scores.dtype)
+    behind = np.ones((active[0], scores.shape[1]), scores.dtype) if leave is None else leave.copy()
     back = transitions.T.copy()
     for t in range(len(active) - 1, -1, -1):
         if t + 1 < len(active):
@@ -94,12 +100,38 @@ def forward_backward(scores: np.ndarray, active: np.ndarray, transitions: np.nda
             expected += transitions * ((before / (before * now).sum(1, keepdims=True)).T @ ahead)
             behind[:n] = now / now.sum(1, keepdims=True)
         own = forward[at[t] : at[t + 1]]
-        if t + 1 < len(active):  # the forward values of this position are no longer needed
+        if t + 1 < len(active) or leave is not None:  # the forward values of this position are no longer needed
             own *= behind[: active[t]]
             own /= own.sum(1, keepdims=True)
     return forward, expected
 
 
+def block_borders(scores: np.ndarray, transitions: np.ndarray, size: int = BLOCK_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """What enters and leaves each block of so many words of one text, up to a factor."""
+    blocks, k = -(-len(scores) // size), scores.shape[1]
+    enter, leave = np.ones((blocks, k)), np.ones((blocks, k))
+    if blocks == 1:
+        return enter, leave
+    # Weights from each state before a full block to each state at its last word.
+    full = scores[: (blocks - 1) * size].reshape(blocks - 1, size, k).astype(np.float64)
+    through = np.eye(k) * full[:, 0, None, :]
+    for t in range(1, size):
+        through = (through @ transitions) * full[:, t, None, :]
+        through /= through.max((1, 2), keepdims=True)
+    for b in range(blocks - 1):
+        enter[b + 1] = enter[b] @ through[b] @ transitions
+        enter[b + 1] /= enter[b + 1].max()
+    last, after = scores[(blocks - 1) * size :].astype(np.float64), np.ones(k)
+    for t in range(len(last) - 1, -1, -1):
+        after = transitions @ (last[t] * after)
+        after /= after.max()
+    leave[blocks - 2] = after
+    for b in range(blocks - 2, 0, -1):
+        leave[b - 1] = transitions @ (through[b] @ leave[b])
+        leave[b - 1] /= leave[b - 1].max()
+    return enter, leave
+
+
 @dataclass
 class LanguageModel:
     """Weights of one trained field, and a bounded memory of scored words."""
@@ -219,12 +251,25 @@ def document_languages(model: LanguageModel, texts: list[str | None]) -> tuple[l
             memory.rows.update(zip(new, range(len(memory.rows), len(memory.rows) + len(new))))
             memory.scores = np.concatenate([memory.scores, model.emissions(new)])
         numbered += [np.fromiter(map(memory.rows.__getitem__, words), np.int32, len(words)) for words in split]
-    sizes = np.array([len(x) for x in numbered])
-    order = np.argsort(-sizes, kind="stable")
-    order = order[sizes[order] > 0]
     language, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    if not len(order):
+    alone = np.ones((1, len(model.labels)))
+
+    def borders_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return block_borders(memory.scores[numbers], model.transitions) if len(numbers) > BLOCK_WORDS else (alone, alone)
+
+    whose, blocks, enter, leave = [], [], [], []
+    for i, numbers in enumerate(numbered):
+        if len(numbers):
+            before, after = borders_of(numbers)
+            cut = [numbers[at : at + BLOCK_WORDS] for at in range(0, len(numbers), BLOCK_WORDS)]
+            whose += [i] * len(cut)
+            blocks += cut
+            enter.append(before)
+            leave.append(after)
+    if not blocks:
         return language, score
+    sizes = np.array([len(x) for x in blocks])
+    order = np.argsort(-sizes, kind="stable")
     lengths = sizes[order]
     active = len(order) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), "right")
     at = np.r_[0, np.cumsum(active)]
@@ -232,13 +277,16 @@ def document_languages(model: LanguageModel, texts: list[str | None]) -> tuple[l
     position = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     place = at[position] + owner
     ordered = np.empty(len(owner), np.int32)
-    ordered[place] = np.concatenate([numbered[i] for i in order])
-    chance, _ = forward_backward(memory.scores[ordered], active, model.transitions)
+    ordered[place] = np.concatenate([blocks[i] for i in order])
+    borders = [np.concatenate(x)[order].astype(np.float32) for x in (enter, leave)]
+    chance, _ = forward_backward(memory.scores[ordered], active, model.transitions, *borders)
     owners = np.empty(len(owner), np.int64)
-    owners[place] = owner
-    mean = np.stack([np.bincount(owners, c, len(order)) for c in chance.T], 1) / lengths[:, None]
-    for i, row, best in zip(order.tolist(), mean, mean.argmax(1).tolist()):
-        language[i], score[i] = model.labels[best], float(min(1.0, row[best]))
+    owners[place] = np.array(whose)[order][owner]
+    n_words = np.maximum(1, np.bincount(owners, minlength=len(texts)))
+    mean = np.stack([np.bincount(owners, c, len(texts)) for c in chance.T], 1) / n_words[:, None]
+    for i in set(whose):
+        best = int(mean[i].argmax())
+        language[i], score[i] = model.labels[best], float(min(1.0, mean[i, best]))
     return language, score
 
 
@@ -251,8 +299,12 @@ def with_letters(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(keep, docs.schema)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """All columns of the documents, then lang_pred and lang_score."""
+def predict_languages(docs: DataFrame, model: LanguageModel | None, language: str = "lang_pred",
+                      score: str = "lang_score") -> DataFrame:
+    """All columns of the documents, then the predicted language and its score under the names given.
+
+    Columns of the documents that have these names already are replaced.
+    """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -265,8 +317,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(found[0], pa.string()),
                                                   pa.array(found[1], pa.float64())], names)
 
-    plain = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    plain = [c for c in docs.columns if c not in (language, score)]
     rows = docs.select(plain)
-    kept, names = range(len(plain)), [*plain, "lang_pred", "lang_score"]
-    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    kept, names = range(len(plain)), [*plain, language, score]
+    schema = StructType([*rows.schema.fields, StructField(language, StringType()), StructField(score, DoubleType())])
     return rows.mapInArrow(predict, schema)

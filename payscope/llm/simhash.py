@@ -113,10 +113,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     known = F.col("doc_id").isNotNull()
     unique = docs.where(known).groupBy("doc_id").count().where("count > 1").isEmpty()
     key = F.col("doc_id") if unique else F.when(known, F.struct("doc_id", F.xxhash64("text").alias("tag")))
-    keyed = docs.withColumn("_key", key)
-    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_bits)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
-    kept = keyed.join(written(gone, "near-duplicates"), "_key", "left_anti")
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words, max_bits)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = keyed.select("row", "key").join(written(gone, "near-duplicates"), "key", "left_anti").select("row", "key")
     if not unique:
-        kept = kept.where(known).dropDuplicates(["_key"]).union(kept.where(~known))
-    return kept.select(docs.columns)
+        kept = kept.where("key is not null").dropDuplicates(["key"]).union(kept.where("key is null"))
+    return kept.select("row.*")

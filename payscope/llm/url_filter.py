@@ -4,8 +4,8 @@ A rule names a host and a path start. It fits its host and all subdomains when
 the address's path begins with the rule's; of several that fit, the longest wins.
 Addresses that no rule fits go to a logistic regression on hashed character
 n-grams of host and path. It learns from a small table of labelled addresses,
-passed in or built from the names below: sites of gambling, adult content, dubious
-medicine, advertising and link farms against ordinary ones.
+passed in or built from the topics below: gambling, adult content, dubious medicine,
+advertising, link farms and pirated software against ordinary ones.
 
 A null address, or one without ``://``, has an empty host and path and is judged
 by the model like any other. If there is nothing to learn from, or only one
@@ -29,22 +29,21 @@ from payscope.llm.storage import written
 NGRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 16
 MAX_LABELLED = 20_000
-# Invented site names for the labelled table.
-UNWANTED_NAMES = (
-    "online-casino", "casino-slots", "poker-win", "big-jackpot", "sports-bets", "free-betting", "bets-live",
-    "cheap-viagra", "diet-pills", "pills-online", "no-prescription-pharmacy", "adult-videos", "adult-chat",
-    "xxx-cams", "porn-tube", "sex-dating", "spam-links", "link-farm", "content-farm", "ads-server", "banner-ads",
-    "click-track", "track-pixel", "free-prize", "win-cash", "payday-loans", "replica-watches", "crack-keygen",
+# Topics of the labelled table's invented site names, and words that go with either kind.
+UNWANTED_TOPICS = (
+    "casino", "slots", "poker", "roulette", "jackpot", "betting", "bets", "viagra", "pills", "pharmacy", "adult", "porn",
+    "xxx", "sex", "cams", "escort", "spam", "linkfarm", "ads", "banner", "clicktrack", "pixel", "prize", "loans", "payday",
+    "replica", "crack", "keygen", "warez", "torrent",
 )
-ORDINARY_NAMES = (
-    "library", "museum", "cityhall", "university", "weather", "dailynews", "gardening", "recipes", "chess-club",
-    "history", "opensource", "railways", "hospital", "school", "theatre", "birdwatch", "astronomy", "bookshop",
-    "mountain-huts", "language-notes", "physics", "orchestra", "cycling", "parliament", "archive", "journal",
-    "kitchen", "travel-diary", "maps", "encyclopedia", "thinkers", "stories", "nation", "letters", "harbour",
-    "winter-sports", "painting", "teachers", "forestry", "radio",
+ORDINARY_TOPICS = (
+    "library", "museum", "university", "weather", "news", "garden", "recipes", "chess", "history", "railway", "hospital",
+    "school", "theatre", "birds", "astronomy", "books", "physics", "orchestra", "cycling", "parliament", "archive", "journal",
+    "kitchen", "travel", "maps", "letters", "harbour", "painting", "teachers", "forest", "radio", "football", "nation",
+    "stories", "language", "thinkers", "science", "council", "music", "village", "example", "company", "blog", "home", "info",
+    "page", "notes", "data", "group", "office", "people", "studio",
 )
-ADDRESS_FORMS = ("https://www.{}.com/en/12", "http://{}.net/fr/345.html", "https://blog.{}.org/de/67/",
-                 "http://m.{}.org/es/890", "https://{}.com/")
+COMPANIONS = ("", "my-{}", "best{}", "{}-online", "{}24", "the{}", "{}-club", "free-{}", "{}world", "{}-shop", "city{}", "{}s-hub")
+ADDRESS_FORMS = ("https://www.{}.com/en/12", "http://{}.net/fr/345.html", "https://blog.{}.org/de/67/", "https://{}.com/")
 
 
 @dataclass(frozen=True)
@@ -85,18 +84,22 @@ def _by_longest(rules: tuple[UrlRule, ...], value) -> Column:
     return out
 
 
-def _ngrams(text: Column, sizes: tuple[int, ...]) -> Column:
-    def of(n: int) -> Column:
-        last = F.length(text) - n + 1
-        grams = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, F.lit(n)))
-        return grams
-    return F.concat(*map(of, sizes))
-
+def with_ngrams(df: DataFrame, sizes: tuple[int, ...] = NGRAM_SIZES, wanted: Column | None = None) -> DataFrame:
+    """Add ``ngrams``: the character n-grams of host and path, with marks at both ends.
 
-def with_ngrams(df: DataFrame, sizes: tuple[int, ...] = NGRAM_SIZES) -> DataFrame:
-    """Add ``ngrams``: the character n-grams of host and path, with marks at both ends."""
+    Rows that are not ``wanted`` get none. The text is split into characters once, so the
+    time grows with its length.
+    """
     text = F.concat(F.lit("^"), F.col("host"), F.lit(" "), F.col("path"), F.lit("$"))
-    return df.withColumn("ngrams", _ngrams(text, sizes))
+    text = text if wanted is None else F.when(wanted, text).otherwise("")
+    # Leaving an array of one element keeps the optimizer from repeating the split for every n-gram.
+    split = df.select("*", F.explode(F.array(F.split(text, ""))).alias("_chars"))
+
+    def of(n: int) -> Column:
+        following = lambda i: [F.get("_chars", i + k) for k in range(1, n)]
+        return F.array_compact(F.transform("_chars", lambda c, i: F.concat(c, *following(i))))
+
+    return split.withColumn("ngrams", F.concat(*map(of, sizes))).drop("_chars")
 
 
 def fit_url_model(labelled: DataFrame, n_features: int = N_FEATURES):
@@ -114,8 +117,9 @@ def fit_url_model(labelled: DataFrame, n_features: int = N_FEATURES):
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in labelled table: url and verdict."""
-    rows = [(form.format(name), verdict) for form in ADDRESS_FORMS
-            for verdict, names in (("block", UNWANTED_NAMES), ("allow", ORDINARY_NAMES)) for name in names]
+    rows = [(form.format((companion or "{}").format(topic)), verdict)
+            for verdict, topics in (("block", UNWANTED_TOPICS), ("allow", ORDINARY_TOPICS))
+            for topic in topics for companion in COMPANIONS for form in ADDRESS_FORMS]
     return spark.createDataFrame(rows, "url string, verdict string")
 
 
@@ -140,7 +144,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, labelled: D
     if isinstance(model, str):
         return ruled.select("page_id", "host", "path", "rule", F.coalesce("by_rule", F.lit(model)).alias("verdict"),
                             F.lit(None).cast("double").alias("block_probability"))
-    judged = model.transform(with_ngrams(ruled))
+    judged = model.transform(with_ngrams(ruled, wanted=F.col("rule").isNull()))
     learned = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     block = F.when(F.col("rule").isNull(), vector_to_array("probability")[1])
     return judged.select("page_id", "host", "path", "rule", F.coalesce("by_rule", learned).alias("verdict"),

@@ -1,5 +1,7 @@
 """Vector search, vector duplicates and address rules on small made-up rows."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -101,3 +103,25 @@ def test_rules_and_learned_verdicts(spark):
     nothing = spark.createDataFrame([], "url string, verdict string")
     assert {r.verdict for r in url_filter.judge_urls(pages, (), nothing).collect()} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0)).isEmpty()
+
+
+def test_model_judges_names_it_has_not_seen(spark):
+    # Made-up site names; none of them is in the table that the model learns from.
+    unwanted = ["royalcasinohall", "mega-poker-tables", "pillsdirect", "sexy-cams-live", "bannerserver", "quickloans-now", "slotsmania",
+                "pornvault", "replicastore", "betting-tips-pro", "cheapviagrastore", "warezdepot"]
+    ordinary = ["old-town-library", "chessfriends", "railwaymodels", "orchestra-north", "historytrail", "schoolbus-plan", "kitchentable",
+                "village-museum", "weatherstation", "bookshelf-notes", "forestpath", "astronomynight"]
+    pages = spark.createDataFrame([(i, f"https://www.{n}.org/a/{i}") for i, n in enumerate(unwanted + ordinary)], "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, ()).collect()}
+    right = sum((verdicts[i] == "block") == (i < len(unwanted)) for i in verdicts)
+    assert right >= 0.9 * len(verdicts)
+
+
+def test_addresses_of_any_length_take_time_in_proportion(spark):
+    pages = spark.createDataFrame([(1, "https://city-library.org/" + "books/" * 170_000), (2, "http://\U0001f600.org/é")], "page_id long, url string")
+    begin = time.perf_counter()
+    assert [r.verdict for r in url_filter.judge_urls(pages).orderBy("page_id").collect()][0] == "allow"
+    assert time.perf_counter() - begin < 60
+    grams = url_filter.with_ngrams(spark.createDataFrame([("aé\U0001f600", "/b")], "host string, path string")).first().ngrams
+    text = "^aé\U0001f600 /b$"
+    assert grams == [text[i : i + n] for n in (3, 4, 5) for i in range(len(text) - n + 1)]
