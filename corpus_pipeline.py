@@ -23,9 +23,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     model = language.fit_language_model(docs)
     if model is None:
         return language.with_letters(docs)
-    found = language.predict_languages(docs, model)
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    taken = "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    found = language.predict_languages(docs, model, f"{taken}language", f"{taken}score")
+    predicted = F.col(f"{taken}language")
+    return found.where(predicted != language.UNKNOWN).withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
