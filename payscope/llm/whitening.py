@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -82,7 +83,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
         return empty
     means = F.array(*[F.lit(r["sum"] / n) for r in sums])
     centred = F.zip_with("vector", means, lambda x, m: F.coalesce(x, F.lit(0.0)) - m)
-    blocks = block_matrix(kept.select("row", centred.alias("vector")), width)
+    blocks = block_matrix(kept.select("row", centred.alias("vector")), width).persist(StorageLevel.MEMORY_AND_DISK)
     values, directions = np.linalg.eigh(scatter(blocks) / n)
     order = np.argsort(-values, kind="stable")[:components]
     order = order[values[order] > max(values.max(), 0) * LEAST_SHARE]
@@ -90,7 +91,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
         return empty
     weights = directions[:, order] / np.sqrt(values[order])
     local = DenseMatrix(width, len(order), weights.ravel(order="F"))
-    projected = blocks.multiply(BlockMatrix(spark.sparkContext.parallelize([((0, 0), local)], 1), width, len(order)))
+    onto = BlockMatrix(spark.sparkContext.parallelize([((0, 0), local)], 1), width, len(order))
+    projected = blocks.multiply(onto).persist(StorageLevel.MEMORY_AND_DISK)
     error = float(np.abs(scatter(projected) / n - np.eye(len(order))).max())
     rows = projected.toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
     coordinates = written(spark.createDataFrame(rows, "row long, coordinates array<double>"), "coordinates")
