@@ -44,7 +44,9 @@ NGRAM_SIZES = (2, 3, 4)
 SEQUENCE_WORDS = 64
 RUN_WORDS = (4, 40)
 STEPS = 40
-CHUNK_CHARS = 2 << 20
+CHUNK_CHARS = 4 << 20
+# Texts of more than so many words are cut into blocks.
+LONG_WORDS = 4096
 BLOCK_WORDS = 512
 CACHED_WORDS = 200_000
 LETTERS = regex.compile(r"\p{L}+")
@@ -254,14 +256,13 @@ def document_languages(model: LanguageModel, texts: list[str | None]) -> tuple[l
     language, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
     alone = np.ones((1, len(model.labels)))
 
-    def borders_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return block_borders(memory.scores[numbers], model.transitions) if len(numbers) > BLOCK_WORDS else (alone, alone)
-
     whose, blocks, enter, leave = [], [], [], []
     for i, numbers in enumerate(numbered):
         if len(numbers):
-            before, after = borders_of(numbers)
-            cut = [numbers[at : at + BLOCK_WORDS] for at in range(0, len(numbers), BLOCK_WORDS)]
+            cut, before, after = [numbers], alone, alone
+            if len(numbers) > LONG_WORDS:
+                cut = [numbers[at : at + BLOCK_WORDS] for at in range(0, len(numbers), BLOCK_WORDS)]
+                before, after = block_borders(memory.scores[numbers], model.transitions)
             whose += [i] * len(cut)
             blocks += cut
             enter.append(before)
