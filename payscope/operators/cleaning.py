@@ -109,12 +109,12 @@ class CleaningModel:
         """Clean every row, labelled or not; all columns stay."""
         return canonicalize_columns(self.fill(df), self.rules)
 
-    def transform(self, raw: DataFrame) -> DataFrame:
-        """Clean raw records: one output row per labelled input row."""
+    def transform(self, raw: DataFrame, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+        """Clean raw records: one output row with ``columns`` per labelled input row."""
         labelled = drop_unlabelled(raw).withColumn("Salary_INR", nan_to_null("Salary_INR"))
         out = self.fill_and_canonicalize(labelled)
         out = out.withColumn("Salary_LPA", F.col("Salary_INR") / presets.RUPEES_PER_LAKH)
-        return out.select(*CLEAN_COLUMNS)
+        return out.select(*columns)
 
 
 def fit_cleaning(raw: DataFrame, rules: CategoryRules) -> CleaningModel:

@@ -7,13 +7,11 @@ rows with the same (profile_id, submitted_at) are copies.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.stats import in_ranges
-from payscope.sources.storage import list_names, path_exists
+from payscope.sources.storage import new_version, newest_version
 from payscope.sources.tables import nan_to_null
 
 KEY = ["profile_id", "submitted_at"]
@@ -36,20 +34,9 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(current.unionByName(batch.select(*current.columns)))
 
 
-_VERSION_DIR = re.compile(r"^version=(\d+)$")
-
-
-def _store_versions(spark: SparkSession, store: str) -> list[int]:
-    found = [_VERSION_DIR.match(n) for n in list_names(spark, store)]
-    return sorted(int(m.group(1)) for m in found
-                  if m and path_exists(spark, f"{store}/{m.group(0)}/_SUCCESS"))
-
-
 def read_current_profiles(spark: SparkSession, store: str) -> DataFrame | None:
-    versions = _store_versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/version={versions[-1]}")
+    newest = newest_version(spark, store)
+    return None if newest is None else spark.read.parquet(newest)
 
 
 def upsert_into_store(spark: SparkSession, store: str, batch: DataFrame) -> str:
@@ -63,34 +50,21 @@ def upsert_into_store(spark: SparkSession, store: str, batch: DataFrame) -> str:
                                "Salary_INR": nan_to_null("Salary_INR")})
     current = read_current_profiles(spark, store)
     merged = latest_versions(batch) if current is None else merge_latest(current, batch)
-    versions = _store_versions(spark, store)
-    target = f"{store}/version={(versions[-1] + 1) if versions else 1}"
-    merged.repartition("profile_id").write.mode("overwrite").parquet(target)
+    target = new_version(spark, store)
+    merged.repartition("profile_id").write.parquet(target)
     return target
 
 
-def _changes(cur_prev: DataFrame) -> DataFrame:
-    def diff(c: str):
-        return F.col(c) - F.col(f"prev_{c}")
-
-    skills_changed = ~F.col("Skills").eqNullSafe(F.col("prev_Skills"))
-    return cur_prev.select(
-        "profile_id", "submitted_at", F.col("prev_submitted_at").alias("previous_submitted_at"),
-        diff("Salary_INR").alias("salary_change"), diff("Experience_Years").alias("experience_change"),
-        skills_changed.alias("skills_changed"))
-
-
-def version_changes(records: DataFrame) -> DataFrame:
-    """One row per version after a profile's first: what changed since the previous one.
+def consecutive_versions(records: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per version after a profile's first: ``columns`` and the same ones of the version before, as ``prev_``.
 
     Copies are collapsed first. Versions are then dealt into ranges of
     (profile_id, submitted_at), so that a profile with very many of them is spread
     over tasks. The first version of a range follows the last one of the range before.
     """
-    cols = [*KEY, "Salary_INR", "Experience_Years", "Skills"]
-    distinct = records.select(*cols).withColumns({
-        "Salary_INR": nan_to_null("Salary_INR"), "Experience_Years": nan_to_null("Experience_Years"),
-    }).dropDuplicates(KEY)
+    cols = [*KEY, *columns]
+    numbers = {c: nan_to_null(c) for c, t in records.select(*columns).dtypes if t == "double"}
+    distinct = records.select(*cols).withColumns(numbers).dropDuplicates(KEY)
     placed = in_ranges(distinct, KEY)
     version = F.struct(*cols)
     last = placed.groupBy("_part").agg(F.max_by(version, F.struct(*KEY)).alias("last"))
@@ -99,4 +73,15 @@ def version_changes(records: DataFrame) -> DataFrame:
     paired = placed.withColumn("_inside", inside).join(F.broadcast(edges), F.col("_part") == F.col("_range"))
     paired = paired.withColumn("_prev", F.coalesce("_inside", "_edge")).where(
         F.col("_prev.submitted_at").isNotNull() & F.col("_prev.profile_id").eqNullSafe(F.col("profile_id")))
-    return _changes(paired.select(*cols, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols[1:]]))
+    return paired.select(*cols, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols[1:]])
+
+
+def version_changes(records: DataFrame) -> DataFrame:
+    """What changed in salary, experience and skills since a profile's previous version."""
+    def diff(c: str):
+        return F.col(c) - F.col(f"prev_{c}")
+
+    return consecutive_versions(records, ["Salary_INR", "Experience_Years", "Skills"]).select(
+        "profile_id", "submitted_at", F.col("prev_submitted_at").alias("previous_submitted_at"),
+        diff("Salary_INR").alias("salary_change"), diff("Experience_Years").alias("experience_change"),
+        (~F.col("Skills").eqNullSafe(F.col("prev_Skills"))).alias("skills_changed"))

@@ -16,6 +16,7 @@ from payscope.operators.cleaning import fit_cleaning
 from payscope.operators.versions import latest_versions
 from payscope.plans.skills import flagged_records
 from payscope.sources.tables import (
+    PayModel,
     deployed_pay_model,
     load_category_rules,
     load_pay_models,
@@ -25,11 +26,11 @@ from payscope.sources.tables import (
 )
 
 
-def _scored_rows(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
-    flagged, vocab = flagged_records(spark, data_dir)
+def score_with_each(flagged: DataFrame, published: list[PayModel], vocab: list[str], extra: list[str]) -> DataFrame:
+    """One row per cleaned row and pay model: unfloored prediction, residual and the ``extra`` columns."""
     held = [F.col("skill_flags")[i] for i in range(len(vocab))]
     preds = []
-    for m in load_pay_models(spark, data_dir):
+    for m in published:
         s = scoring.LinearPayScorer(m, tuple(vocab))
         raw = s.raw(F.col("Job_Title"), F.col("Location"), F.col("Education_Level"), F.col("Experience_Years"), held)
         preds.append(F.struct(F.lit(m.model_id).alias("model_id"), raw.alias("prediction")))
@@ -38,6 +39,11 @@ def _scored_rows(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFr
         (F.col("Salary_INR") - F.col("p.prediction")).alias("residual"), *extra)
 
 
+def _scored_rows(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
+    flagged, vocab = flagged_records(spark, data_dir)
+    return score_with_each(flagged, load_pay_models(spark, data_dir), vocab, extra)
+
+
 def score_clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row scored by each published pay model, unfloored, with the residual."""
     return _scored_rows(spark, data_dir, [])

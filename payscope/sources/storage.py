@@ -9,6 +9,7 @@ a private temporary folder, which is then registered with the session.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -78,6 +79,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+_VERSION_DIR = re.compile(r"^version=(\d+)$")
+
+
+def _versions(spark: SparkSession, store: str) -> list[int]:
+    return sorted(int(m.group(1)) for m in map(_VERSION_DIR.match, list_names(spark, store)) if m)
+
+
+def new_version(spark: SparkSession, store: str) -> str:
+    """A new folder for the next version of what ``store`` holds; replaced and unfinished ones stay."""
+    return f"{store}/version={max(_versions(spark, store), default=0) + 1}"
+
+
+def newest_version(spark: SparkSession, store: str, table: str = "") -> str | None:
+    """The newest version folder in which ``table`` (or the folder itself) was written to its end."""
+    for n in reversed(_versions(spark, store)):
+        if path_exists(spark, os.path.join(store, f"version={n}", table, "_SUCCESS")):
+            return f"{store}/version={n}"
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting) on any Hadoop-compatible file system."""
     fs, hpath = _fs_and_path(spark, path)
