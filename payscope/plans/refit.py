@@ -65,7 +65,7 @@ def run_refit_pay_model(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     rows = [(name, n_train, r["n"], r["mae"], r["rmse"], r["r2"], (name == "refit") == promoted) for name, r in found.items()]
     spark.createDataFrame(
         rows, "model string, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, promoted boolean",
-    ).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    ).write.parquet(f"{out_dir}/comparison")
     return {name: f"{out_dir}/{name}" for name in ("comparison", "pay_models", "pay_model_terms")}
 
 
@@ -73,11 +73,11 @@ def _write_models(spark: SparkSession, data_dir: str, out_dir: str, published: D
     """The published models and their terms with the new model added."""
     row = spark.createDataFrame([tuple(getattr(refit, c) for c in published.columns)], published.schema)
     others = published.withColumn("is_deployed", F.col("is_deployed") & F.lit(not refit.is_deployed))
-    others.unionByName(row).write.mode("overwrite").parquet(f"{out_dir}/pay_models")
+    others.unionByName(row).write.parquet(f"{out_dir}/pay_models")
     terms = read_table(spark, data_dir, "pay_model_terms")
     new = [(refit.model_id, kind, term, weight) for kind, weights in refit.weights.items() for term, weight in weights.items()]
     added = spark.createDataFrame(new, "model_id bigint, kind string, term string, weight double")
-    terms.unionByName(added).write.mode("overwrite").parquet(f"{out_dir}/pay_model_terms")
+    terms.unionByName(added).write.parquet(f"{out_dir}/pay_model_terms")
 
 
 def refit_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantine(checked: DataFrame, path: str) -> None:
     invalid = checked.where(~F.col("is_valid")).select("request_id", "requested_at", "violations")
-    invalid.write.mode("overwrite").parquet(path)
+    invalid.write.parquet(path)
 
 
 def request_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def run_score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or scratch_path(spark, "score-request-batch")
     _quarantine(validated_requests(spark, data_dir), f"{out_dir}/quarantine")
-    scored_requests(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored_requests(spark, data_dir).write.parquet(f"{out_dir}/scored")
     return {"scored": f"{out_dir}/scored", "quarantine": f"{out_dir}/quarantine"}
 
 

@@ -371,5 +371,5 @@ def boosting_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compare_regressors(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the regressor comparison (test MAE, RMSE and R² per model) as a table."""
-    regressor_metrics(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/regressor_metrics")
+    regressor_metrics(spark, data_dir).write.parquet(f"{out_dir}/regressor_metrics")
     return f"{out_dir}/regressor_metrics"

@@ -91,10 +91,10 @@ def new_version(spark: SparkSession, store: str) -> str:
     return f"{store}/version={max(_versions(spark, store), default=0) + 1}"
 
 
-def newest_version(spark: SparkSession, store: str, table: str = "") -> str | None:
-    """The newest version folder in which ``table`` (or the folder itself) was written to its end."""
+def newest_version(spark: SparkSession, store: str, last: str = "_SUCCESS") -> str | None:
+    """The newest finished version folder: ``last`` is the file in it that is written last."""
     for n in reversed(_versions(spark, store)):
-        if path_exists(spark, os.path.join(store, f"version={n}", table, "_SUCCESS")):
+        if path_exists(spark, f"{store}/version={n}/{last}"):
             return f"{store}/version={n}"
     return None
 

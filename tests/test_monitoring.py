@@ -57,5 +57,5 @@ def test_merged_training_table_equals_plain_python(spark, odd_dir, tmp_path):
 def test_merging_again_replaces_the_table_and_keeps_the_old_version(spark, small_dir, tmp_path):
     first = ingest.run_merge_uploads(spark, small_dir, str(tmp_path))["training"]
     second = ingest.run_merge_uploads(spark, small_dir, str(tmp_path))["training"]
-    assert newest_version(spark, str(tmp_path), "training") + "/training" == second != first
+    assert newest_version(spark, str(tmp_path), "training/_SUCCESS") + "/training" == second != first
     assert spark.read.parquet(first).count() == spark.read.parquet(second).count()
