@@ -99,6 +99,17 @@ def newest_version(spark: SparkSession, store: str, last: str = "_SUCCESS") -> s
     return None
 
 
+def finished_batches(spark: SparkSession, store: str) -> dict[int, str]:
+    """The newest finished version folder of every ``batch=N`` folder under ``store``, by N."""
+    fs, done = _fs_and_path(spark, f"{store}/batch=*/version=*/_SUCCESS")
+    newest: dict[int, int] = {}
+    for status in fs.globStatus(done) or []:
+        version = status.getPath().getParent()
+        batch, number = (int(x.getName().split("=", 1)[1]) for x in (version.getParent(), version))
+        newest[batch] = max(number, newest.get(batch, 0))
+    return {batch: f"{store}/batch={batch}/version={number}" for batch, number in sorted(newest.items())}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting) on any Hadoop-compatible file system."""
     fs, hpath = _fs_and_path(spark, path)

@@ -5,9 +5,10 @@ progress and state in a checkpoint folder, and writes to stored tables, so a
 stopped job resumes where it left off without losing or repeating rows:
 
 * append sinks are Spark's file sink (exactly once through its commit log) or
-  ``foreachBatch`` writes into one folder per batch id, overwritten if a batch
-  is replayed;
-* running aggregates are complete-mode results rewritten whole each batch;
+  ``foreachBatch`` writes into one folder per batch id. A batch that is replayed
+  after a failure adds a newer version to its folder, and readers take the newest
+  finished one, so nothing is overwritten or counted twice;
+* running aggregates are complete-mode results written whole each batch;
 * repeats are dropped with streaming de-duplication state keyed by the
   record's identity, so a repeat is caught whichever batch it arrives in.
 
@@ -30,7 +31,7 @@ from payscope.operators import scoring
 from payscope.operators.describe import utc_day
 from payscope.plans.serving import score_batch_rows
 from payscope.sources.csv_lines import parse_upload_lines
-from payscope.sources.storage import is_folder, list_names, path_exists, scratch_path
+from payscope.sources.storage import finished_batches, is_folder, new_version, newest_version, scratch_path
 from payscope.sources.tables import (
     deployed_pay_model,
     load_category_rules,
@@ -76,6 +77,31 @@ def _await(*queries) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
+def _store_batch(rows: DataFrame, store: str, batch_id: int) -> str:
+    """Write what a batch gives to ``store`` as a new version of that batch."""
+    path = new_version(rows.sparkSession, f"{store}/batch={batch_id}")
+    rows.write.parquet(path)
+    return path
+
+
+def _finished(spark: SparkSession, store: str) -> dict[int, str]:
+    done = finished_batches(spark, store)
+    if not done:
+        raise RuntimeError(f"no batch has been written under {store} yet")
+    return done
+
+
+def stored_batches(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of all batches under ``store``, each batch once however often it was replayed."""
+    return spark.read.parquet(*_finished(spark, store).values())
+
+
+def latest_result(spark: SparkSession, store: str) -> DataFrame:
+    """The newest finished batch under ``store``: the present state of a running aggregate."""
+    done = _finished(spark, store)
+    return spark.read.parquet(done[max(done)])
+
+
 def _late(hours: int = presets.LATE_AFTER_HOURS):
     return F.col("received_at") > F.col("submitted_at") + F.expr(f"INTERVAL {hours} HOURS")
 
@@ -105,21 +131,12 @@ def stream_ingest_salary_records(spark: SparkSession, data_dir: str) -> DataFram
 
 def _complete_to_table(result: DataFrame, target: str, checkpoint: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        _store_batch(batch, target, batch_id)
 
     return (result.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start())
 
 
-def latest_result(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete result written by ``_complete_to_table``."""
-    done = [int(n.split("=", 1)[1]) for n in list_names(spark, target)
-            if n.startswith("batch=") and path_exists(spark, f"{target}/{n}/_SUCCESS")]
-    if not done:
-        raise RuntimeError(f"no result has been written under {target} yet")
-    return spark.read.parquet(f"{target}/batch={max(done)}")
-
-
 def run_daily_submission_counts(spark: SparkSession, paths: StreamPaths, data_dir: str) -> str:
     """On-time submissions per (UTC day, canonical city); late rows go to a quarantine sink."""
     rules = load_category_rules(spark, data_dir)
@@ -171,9 +188,8 @@ def stream_city_running_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_score_requests(spark: SparkSession, paths: StreamPaths, data_dir: str) -> dict[str, str]:
     """Validate and score streamed requests with the deployed model fixed at start.
 
-    Each batch writes its scored rows and its quarantined requests into
-    folders named after the batch id; a replayed batch overwrites its own
-    folders, so the stored result holds every valid request exactly once.
+    Each batch stores its scored rows and its quarantined requests. Read both
+    with ``stored_batches``, which gives every valid request exactly once.
     """
     model = deployed_pay_model(spark, data_dir)
     vocab = load_vocabulary(spark, data_dir)
@@ -183,12 +199,11 @@ def run_score_requests(spark: SparkSession, paths: StreamPaths, data_dir: str) -
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(~F.col("is_valid")).select("request_id", "requested_at", "violations") \
-            .write.mode("overwrite").parquet(f"{paths.output}/quarantine/batch={batch_id}")
+        refused = batch.where(~F.col("is_valid")).select("request_id", "requested_at", "violations")
+        _store_batch(refused, f"{paths.output}/quarantine", batch_id)
         valid = scoring.with_flag_columns(batch.where("is_valid"), scoring.exact_flags(F.col("skill_list"), vocab))
         scored = scoring.uplift_candidates(scoring.score_profiles(valid, scorer), scorer)
-        score_batch_rows(scored, model.mae).write.mode("overwrite").parquet(
-            f"{paths.output}/scored/batch={batch_id}")
+        _store_batch(score_batch_rows(scored, model.mae), f"{paths.output}/scored", batch_id)
         batch.unpersist()
 
     q = (requests.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/requests")
@@ -200,7 +215,7 @@ def run_score_requests(spark: SparkSession, paths: StreamPaths, data_dir: str) -
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed request scoring: one row per valid request_id, as in the batch scorer."""
     out = run_score_requests(spark, _paths(spark, data_dir, "score_requests", "stream-score"), data_dir)
-    return spark.read.parquet(out["scored"]).drop("batch")
+    return stored_batches(spark, out["scored"])
 
 
 # ------------------------------------------------------------- CSV uploads
@@ -211,26 +226,29 @@ def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
 
     An upload may be spread over several batches. Each batch stores all headers met so
     far, its own merged into those of the batch before, and lines that come before their
-    header wait in ``waiting`` for a later batch. A replayed batch rewrites its own folders.
+    header wait in ``waiting`` for a later batch. Read rows and quarantine with
+    ``stored_batches``, and what still waits with ``latest_result``.
     """
     lines = read_stream(spark, paths).dropDuplicates(["file_name", "line_no"])
     headers, waiting = f"{paths.output}/headers", f"{paths.output}/waiting"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{waiting}/batch={batch_id - 1}"):
-            batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}/batch={batch_id - 1}"))
+        waited = newest_version(spark, f"{waiting}/batch={batch_id - 1}")
+        if waited:
+            batch = batch.unionByName(spark.read.schema(batch.schema).parquet(waited))
         batch = batch.persist()
         header = batch.where("line_no = 1")
-        if path_exists(spark, f"{headers}/batch={batch_id - 1}"):
-            header = header.unionByName(spark.read.schema(batch.schema).parquet(f"{headers}/batch={batch_id - 1}"))
-        header.coalesce(1 + batch_id // HEADER_BATCHES_PER_FILE).write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
-        header = spark.read.schema(batch.schema).parquet(f"{headers}/batch={batch_id}")
+        known = newest_version(spark, f"{headers}/batch={batch_id - 1}")
+        if known:
+            header = header.unionByName(spark.read.schema(batch.schema).parquet(known))
+        merged = _store_batch(header.coalesce(1 + batch_id // HEADER_BATCHES_PER_FILE), headers, batch_id)
+        header = spark.read.schema(batch.schema).parquet(merged)
         body = batch.where("line_no != 1")
-        body.join(header, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        _store_batch(body.join(header, "file_name", "left_anti"), waiting, batch_id)
         needed = header.join(body, "file_name", "left_semi")
         parsed = parse_upload_lines(body.join(header, "file_name", "left_semi").unionByName(needed))
-        parsed.rows.write.mode("overwrite").parquet(f"{paths.output}/rows/batch={batch_id}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{paths.output}/quarantine/batch={batch_id}")
+        _store_batch(parsed.rows, f"{paths.output}/rows", batch_id)
+        _store_batch(parsed.quarantine, f"{paths.output}/quarantine", batch_id)
         batch.unpersist()
 
     q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/uploads")
@@ -242,4 +260,4 @@ def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
 def stream_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of streamed CSV uploads, each data line once."""
     out = run_csv_uploads(spark, _paths(spark, data_dir, "survey_csv_lines", "stream-csv"))
-    return spark.read.parquet(out["rows"]).drop("batch")
+    return stored_batches(spark, out["rows"])

@@ -82,7 +82,7 @@ def test_score_stream_matches_batch_after_restart(spark, small_dir):
     for i, piece in enumerate(pieces[1:], start=1):
         _write(source, i, piece)
     out = jobs.run_score_requests(spark, paths, small_dir)
-    got = spark.read.parquet(out["scored"]).drop("batch")
+    got = jobs.stored_batches(spark, out["scored"])
     want = serving.score_request_batch(spark, small_dir)
     assert got.count() == want.count() == got.select("request_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -128,7 +128,7 @@ def test_csv_uploads_each_file_once_after_restart(spark, small_dir):
         _write(source, i, piece)
     _write(source, len(by_file), by_file[0])  # the first file delivered a second time
     out = jobs.run_csv_uploads(spark, paths)
-    got = spark.read.parquet(out["rows"]).drop("batch")
+    got = jobs.stored_batches(spark, out["rows"])
     want = ingest.ingest_survey_csv(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -144,11 +144,45 @@ def test_upload_split_over_batches_and_restart_keeps_every_line(spark, small_dir
     _write(source, 0, t.slice(0, half))
     jobs.run_csv_uploads(spark, paths)
     _write(source, 1, t.slice(half))
-    got = spark.read.parquet(jobs.run_csv_uploads(spark, paths)["rows"]).drop("batch")
+    got = jobs.stored_batches(spark, jobs.run_csv_uploads(spark, paths)["rows"])
     want = ingest.ingest_survey_csv(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _forget_last_commit(checkpoint):
+    """Make a job take its last batch for unfinished, as if it had failed right after writing."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_replayed_batch_counts_once_and_overwrites_nothing(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="run-src-")
+    t = pq.read_table(os.path.join(small_dir, "survey_csv_lines.parquet"))
+    half = t.num_rows // 2
+    paths = _paths(source)
+    _write(source, 0, t.slice(0, half))
+    _write(source, 1, t.slice(half))
+    rows = jobs.run_csv_uploads(spark, paths)["rows"]
+    before = jobs.stored_batches(spark, rows).collect()
+    batch = _forget_last_commit(f"{paths.checkpoint}/uploads")
+    jobs.run_csv_uploads(spark, paths)
+    assert sorted(n for n in os.listdir(f"{rows}/batch={batch}")) == ["version=1", "version=2"]
+    assert sorted(map(str, jobs.stored_batches(spark, rows).collect())) == sorted(map(str, before))
+
+
+def test_unfinished_version_is_not_read(spark):
+    store = tempfile.mkdtemp(prefix="run-store-")
+    spark.range(3).write.parquet(f"{store}/batch=0/version=1")
+    spark.range(5).write.parquet(f"{store}/batch=1/version=1")
+    os.makedirs(f"{store}/batch=1/version=2")
+    assert jobs.stored_batches(spark, store).count() == 8
+    assert jobs.latest_result(spark, store).count() == 5
+
+
 def test_streams_read_tables_stored_as_part_files(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="run-parts-")
     for table, parts in (("salary_records", 3), ("survey_csv_lines", 3), ("category_rules", 1)):
