@@ -9,13 +9,17 @@ from payscope.llm import prefix_trie
 TURNS = "conv_id long, turn int, role string, text string, depth string"
 
 
-def all_prefixes(rows):
-    """Every node as (conv_id, depth): the other columns."""
+def paths_of(rows):
+    """The (role, text) turns of every conversation, in order."""
     conversations = defaultdict(list)
     for conv, turn, role, text, _ in rows:
         if conv is not None:
             conversations[conv].append(((turn is not None, turn or 0), role or "", text or ""))
-    paths = {c: tuple((role, text) for _, role, text in sorted(turns)) for c, turns in conversations.items()}
+    return {c: tuple((role, text) for _, role, text in sorted(turns)) for c, turns in conversations.items()}
+
+
+def all_prefixes(paths):
+    """Every node as (conv_id, depth): the other columns."""
     members = defaultdict(list)
     for c, path in paths.items():
         for d in range(len(path) + 1):
@@ -49,7 +53,7 @@ def test_nodes_equal_all_prefixes(spark):
     turns = spark.createDataFrame(rows, TURNS).repartition(5)
     got = prefix_trie.prefix_trie(prefix_trie.conversation_turns(turns)).collect()
     assert len(got) == len({(r.conv_id, r.depth) for r in got})
-    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == all_prefixes(rows)
+    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == all_prefixes(paths_of(rows))
 
 
 def test_conversations_without_turns_and_empty_tables(spark):
