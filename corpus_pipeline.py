@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, data_dir) and returns
 the next stage's documents; the last returns token ids. ``run`` writes every stage's
-result as Parquet and reads it again, so a failure costs one stage at most.
+result as Parquet and reads it again, so a lost executor costs one stage at most.
+Tables that a stage needed on its way are deleted after it; the stages' results stay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import bpe, language, mixing, secret_scan, simhash
-from payscope.llm.storage import written
+from payscope.llm.storage import temporary_tables, written
 from payscope.sources.tables import read_table
 
 
@@ -62,5 +63,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name)
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, data_dir), name, keep=True)
     return docs
