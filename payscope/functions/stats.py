@@ -39,6 +39,12 @@ def with_global_position(df: DataFrame, order_cols: list[str]) -> DataFrame:
     return numbered.withColumn("_pos", F.col("_start") + F.col("_own") - 1).drop("_part", "_range", "_start", "_own")
 
 
+def counted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct non-null values ``_v`` per group of ``keys`` with their counts ``_c``, stored in ranges."""
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    return in_ranges(values.groupBy(*keys, "_v").agg(F.count("*").alias("_c")), [*keys, "_v"])
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                       rows: str | None = None, mean: str | None = None) -> DataFrame:
     """Per group of ``keys``, the exact p-quantiles of ``value``; missing values are left out.
@@ -47,9 +53,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     ``mean`` name further columns for the number of values and their mean. Groups
     without a value are absent.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    placed = in_ranges(values.groupBy(*keys, "_v").agg(F.count("*").alias("_c")), [*keys, "_v"])
+    return percentiles_of_counts(counted_values(df, keys, value), keys, probs, rows, mean)
+
 
+def percentiles_of_counts(placed: DataFrame, keys: list[str], probs: dict[str, float],
+                          rows: str | None = None, mean: str | None = None) -> DataFrame:
+    """``exact_percentiles`` from the result of ``counted_values``."""
     group = Window.partitionBy(*keys)
     before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     totals = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_own")).select(

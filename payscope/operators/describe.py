@@ -9,16 +9,20 @@ operator moves whole groups between tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.stats import exact_percentiles, with_global_position
+from payscope.functions.stats import counted_values, percentiles_of_counts, with_global_position
 from payscope.functions.text import split_tokens
 
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Tables of one row per group are broadcast up to so many groups.
+MAX_BROADCAST_GROUPS = 200_000
+
 # Random groups of rows that a bootstrap draws from, and how often it does.
 BOOTSTRAP_GROUPS = 20_000
 RESAMPLES = 1_000
@@ -186,35 +190,42 @@ def bootstrap_trend_band(clean: DataFrame, keys: list[str], x: str = "Experience
         rows, "point_index int, experience_years double, fitted double, lower double, upper double")
 
 
-def box_stats(clean: DataFrame, key: str, value: str = "Salary_LPA") -> DataFrame:
-    """Quartiles, IQR, observed whiskers within 1.5 IQR, and outlier counts per group.
-
-    Quartiles come from ``exact_percentiles``; one more pass joins each row to
-    its group's fences (one row per group, broadcast) and takes the whiskers
-    and outlier count together. A row lies outside the observed whiskers
-    exactly when it lies outside the fences.
-    """
-    q = exact_percentiles(clean, [key], value, BOX_PROBS)
+def _box_stats(clean: DataFrame, key: str, value: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Box statistics, and how to join tables of one row per group: broadcast if the groups are few."""
+    counts = counted_values(clean, [key], value)
+    few = counts.select(key).distinct().count() <= MAX_BROADCAST_GROUPS
+    small = F.broadcast if few else lambda groups: groups
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(key, "q1", "median", "q3", iqr.alias("iqr"),
-                      (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_hf"))
-    x = F.col(value)
-    joined = clean.select(key, value).where(x.isNotNull()).join(F.broadcast(fences), key)
-    return joined.groupBy(key).agg(
-        F.count("*").alias("n"),
+    fences = percentiles_of_counts(counts, [key], BOX_PROBS).select(
+        key, "q1", "median", "q3", iqr.alias("iqr"),
+        (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_hf"))
+    x, c = F.col("_v"), F.col("_c")
+    return counts.join(small(fences), key).groupBy(key).agg(
+        F.sum(c).alias("n"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.first("iqr").alias("iqr"),
         F.min(F.when(x >= F.col("_lf"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("_hf"), x)).alias("whisker_high"),
-        F.count_if((x < F.col("_lf")) | (x > F.col("_hf"))).alias("outlier_count"),
-    )
+        F.sum(F.when((x < F.col("_lf")) | (x > F.col("_hf")), c).otherwise(0)).alias("outlier_count"),
+    ), small
+
+
+def box_stats(clean: DataFrame, key: str, value: str = "Salary_LPA") -> DataFrame:
+    """Quartiles, IQR, observed whiskers within 1.5 IQR, and outlier counts per group.
+
+    The rows are read once and counted by group and value; quartiles, whiskers and
+    outliers all come from the counts. A row lies outside the observed whiskers
+    exactly when it lies outside the fences.
+    """
+    return _box_stats(clean, key, value)[0]
 
 
 def box_outliers(clean: DataFrame, key: str, grouping: str, value: str = "Salary_LPA") -> DataFrame:
     """Rows outside their group's whiskers, labelled with the grouping name."""
-    whiskers = box_stats(clean, key, value).select(key, "whisker_low", "whisker_high")
+    stats, small = _box_stats(clean, key, value)
+    whiskers = stats.select(key, "whisker_low", "whisker_high")
     x = F.col(value)
-    return (clean.join(F.broadcast(whiskers), key)
+    return (clean.join(small(whiskers), key)
             .where((x < F.col("whisker_low")) | (x > F.col("whisker_high")))
             .select(F.lit(grouping).alias("grouping"), F.col(key).alias("group_value"),
                     "profile_id", "submitted_at", value))

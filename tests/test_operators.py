@@ -76,6 +76,16 @@ def test_box_stats_and_histogram(spark):
     assert [r["row_count"] for r in h.orderBy("bin").collect()] == [1, 1, 2]
 
 
+def test_box_stats_of_many_groups_join_without_broadcast(spark, monkeypatch):
+    df = spark.range(4000).selectExpr("concat('g', id % 50) as k", "double(id * id % 97) as Salary_LPA", "id as profile_id", "id as submitted_at")
+    few = [describe.box_stats(df, "k"), describe.box_outliers(df, "k", "k")]
+    monkeypatch.setattr(describe, "MAX_BROADCAST_GROUPS", 10)
+    many = [describe.box_stats(df, "k"), describe.box_outliers(df, "k", "k")]
+    for a, b in zip(few, many):
+        assert sorted(a.collect()) == sorted(b.collect())
+    assert "ResolvedHint" not in str(many[0]._jdf.queryExecution().analyzed())
+
+
 @pytest.fixture(params=["true", "false"])
 def ranges(spark, request):
     """Small tables in one range, and dealt over several."""
