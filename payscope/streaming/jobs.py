@@ -42,6 +42,9 @@ from payscope.sources.tables import (
 
 RECORD_KEY = ["profile_id", "submitted_at"]
 
+# Bytes of files that one batch takes.
+BATCH_BYTES = 1 << 30
+
 # Upload headers are few and short: those of so many batches fit one file.
 HEADER_BATCHES_PER_FILE = 1_000
 
@@ -63,11 +66,15 @@ def _paths(spark: SparkSession, data_dir: str, table: str, purpose: str) -> Stre
     return StreamPaths(source=source, pattern=pattern, checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
-def read_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files matching ``pattern`` under ``source`` as a stream, oldest files first."""
+def read_stream(spark: SparkSession, paths: StreamPaths, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files matching ``pattern`` under ``source`` as a stream, oldest files first.
+
+    A batch takes as many files as fit ``batch_bytes``, and one at least. What a batch costs
+    besides its rows, such as saving the state, so doesn't grow with the number of files.
+    """
     schema = spark.read.option("pathGlobFilter", paths.pattern).parquet(paths.source).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", paths.pattern)
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false").parquet(paths.source))
+            .option("maxBytesPerTrigger", batch_bytes).option("latestFirst", "false").parquet(paths.source))
 
 
 def _await(*queries) -> None:

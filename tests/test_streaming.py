@@ -197,3 +197,12 @@ def test_cleaning_and_scoring_plans_have_no_python_nodes(spark, small_dir):
     for df in (exploration.city_mean_salary(spark, small_dir), serving.score_request_batch(spark, small_dir)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="run-src-")
+    for i, piece in enumerate(_pieces(small_dir, "salary_records", "received_at", 5)):
+        _write(source, i, piece)
+    paths = _paths(source)
+    jobs.run_city_running_salary(spark, paths, small_dir)
+    assert [n for n in os.listdir(f"{paths.checkpoint}/cities/commits") if n.isdigit()] == ["0"]
