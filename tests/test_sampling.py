@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from payscope.operators.sampling import assign_segments, collapse_copies, expand_copies
+from payscope.operators.sampling import assign_rows, assign_segments, collapse_copies, expand_copies
 
 KEY = ["profile_id", "submitted_at"]
 
@@ -75,3 +75,15 @@ def test_one_very_common_row_leaves_the_others_spread(spark):
         assert len(per_task) > 1 and max(per_task) < 15_000
     finally:
         spark.conf.unset(merging)
+
+
+def test_rows_get_the_segments_of_their_keys_without_being_moved(spark):
+    df = _rows(spark).repartition(4).checkpoint()
+    n = df.count()
+    sizes = [100, 300, n - 400]
+    whole = assign_rows(df, KEY, sizes, 42, "s")
+    want = _split(df, sizes).select(*whole.columns)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, want.collect()))
+    # A cut at a bucket's end: no row at all is shuffled.
+    plan = assign_rows(df, KEY, [n], 42, "s")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
