@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from payscope import presets
 from payscope.functions.rules import canonical_expr
@@ -45,6 +46,10 @@ RECORD_KEY = ["profile_id", "submitted_at"]
 # Bytes of files that one batch takes.
 BATCH_BYTES = 1 << 30
 
+# Partitions that a stream's state is spread over, or as many as tasks run at once if that is more.
+# Each task reports on the state of all partitions, so what reports cost grows with their square.
+STATE_PARTITIONS = 64
+
 # Upload headers are few and short: those of so many batches fit one file.
 HEADER_BATCHES_PER_FILE = 1_000
 
@@ -77,6 +82,21 @@ def read_stream(spark: SparkSession, paths: StreamPaths, batch_bytes: int = BATC
             .option("maxBytesPerTrigger", batch_bytes).option("latestFirst", "false").parquet(paths.source))
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in a bounded number of partitions, whatever shuffles of this session use.
+
+    A stream keeps the settings that it starts with, and a resumed one the partitions that its state has.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    most = max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, str(min(int(usual), most)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -258,8 +278,8 @@ def run_csv_uploads(spark: SparkSession, paths: StreamPaths) -> dict[str, str]:
         _store_batch(parsed.quarantine, f"{paths.output}/quarantine", batch_id)
         batch.unpersist()
 
-    q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/uploads")
-         .trigger(availableNow=True).queryName("csv_uploads").start())
+    q = _start(spark, lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/uploads")
+               .trigger(availableNow=True).queryName("csv_uploads"))
     _await(q)
     return {"rows": f"{paths.output}/rows", "quarantine": f"{paths.output}/quarantine", "waiting": waiting}
 

@@ -2,9 +2,11 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from payscope.plans import serving
@@ -206,3 +208,18 @@ def test_small_files_share_a_batch(spark, small_dir):
     paths = _paths(source)
     jobs.run_city_running_salary(spark, paths, small_dir)
     assert [n for n in os.listdir(f"{paths.checkpoint}/cities/commits") if n.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("job, table, state", [
+    (lambda spark, paths, tables: jobs.run_csv_uploads(spark, paths), "survey_csv_lines", "uploads"),
+])
+def test_state_lies_in_few_partitions_whatever_shuffles_use(spark, small_dir, job, table, state):
+    paths, setting = replace(_paths(small_dir), pattern=f"{table}.parquet"), "spark.sql.shuffle.partitions"
+    usual, most = spark.conf.get(setting), max(jobs.STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, str(most + 10))
+    try:
+        job(spark, paths, small_dir)
+        assert spark.conf.get(setting) == str(most + 10)
+    finally:
+        spark.conf.set(setting, usual)
+    assert sum(n.isdigit() for n in os.listdir(f"{paths.checkpoint}/{state}/state/0")) == most
