@@ -160,8 +160,8 @@ def _complete_to_table(result: DataFrame, target: str, checkpoint: str, name: st
     def write(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, target, batch_id)
 
-    return (result.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start())
+    return _start(result.sparkSession, result.writeStream.outputMode("complete").foreachBatch(write)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name))
 
 
 def run_daily_submission_counts(spark: SparkSession, paths: StreamPaths, data_dir: str) -> str:
