@@ -233,8 +233,8 @@ def run_score_requests(spark: SparkSession, paths: StreamPaths, data_dir: str) -
         _store_batch(score_batch_rows(scored, model.mae), f"{paths.output}/scored", batch_id)
         batch.unpersist()
 
-    q = (requests.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/requests")
-         .trigger(availableNow=True).queryName("score_requests").start())
+    q = _start(spark, requests.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/requests")
+               .trigger(availableNow=True).queryName("score_requests"))
     _await(q)
     return {"scored": f"{paths.output}/scored", "quarantine": f"{paths.output}/quarantine"}
 

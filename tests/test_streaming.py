@@ -213,6 +213,7 @@ def test_small_files_share_a_batch(spark, small_dir):
 @pytest.mark.parametrize("job, table, state", [
     (jobs.run_daily_submission_counts, "salary_records", "counts"),
     (lambda spark, paths, tables: jobs.run_csv_uploads(spark, paths), "survey_csv_lines", "uploads"),
+    (jobs.run_score_requests, "score_requests", "requests"),
 ])
 def test_state_lies_in_few_partitions_whatever_shuffles_use(spark, small_dir, job, table, state):
     paths, setting = replace(_paths(small_dir), pattern=f"{table}.parquet"), "spark.sql.shuffle.partitions"
