@@ -140,9 +140,9 @@ def run_ingest_salary_records(spark: SparkSession, paths: StreamPaths) -> str:
     """Append each distinct (profile_id, submitted_at) once to a raw store; NaN becomes NULL."""
     records = read_stream(spark, paths).withColumns({
         "Experience_Years": nan_to_null("Experience_Years"), "Salary_INR": nan_to_null("Salary_INR")})
-    q = (records.dropDuplicates(RECORD_KEY).writeStream.format("parquet")
-         .option("path", f"{paths.output}/records").option("checkpointLocation", f"{paths.checkpoint}/records")
-         .outputMode("append").trigger(availableNow=True).queryName("ingest_salary_records").start())
+    q = _start(spark, records.dropDuplicates(RECORD_KEY).writeStream.format("parquet")
+               .option("path", f"{paths.output}/records").option("checkpointLocation", f"{paths.checkpoint}/records")
+               .outputMode("append").trigger(availableNow=True).queryName("ingest_salary_records"))
     _await(q)
     return f"{paths.output}/records"
 

@@ -211,6 +211,7 @@ def test_small_files_share_a_batch(spark, small_dir):
 
 
 @pytest.mark.parametrize("job, table, state", [
+    (lambda spark, paths, tables: jobs.run_ingest_salary_records(spark, paths), "salary_records", "records"),
     (jobs.run_daily_submission_counts, "salary_records", "counts"),
     (lambda spark, paths, tables: jobs.run_csv_uploads(spark, paths), "survey_csv_lines", "uploads"),
     (jobs.run_score_requests, "score_requests", "requests"),
