@@ -1,8 +1,8 @@
 """Approximate statistics for very large inputs, with stated error bounds.
 
 Quantiles use ``percentile_approx`` (a mergeable quantile sketch, rank error
-about n / accuracy); distinct counts use HyperLogLog++ with exact recounts for
-small groups. Both combine map side, so a hot group costs no more than others.
+about n / accuracy); distinct counts use HyperLogLog sketches, which are exact or
+recounted exactly for small groups. Both combine map side, so a hot group costs no more than others.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ QUANTILE_PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]
 # Sketch accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Registers of a token sketch, as a power of two: its relative error is about 1 %.
+SKETCH_BITS = 14
+
 
 def approx_title_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate salary deciles and quartiles in lakhs per canonical title (actual values)."""
@@ -34,19 +37,17 @@ def approx_title_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct skill tokens per canonical title and overall (title NULL)."""
-    clean = cleaned_records(spark, data_dir)
-    per_row = clean.select("Job_Title", F.posexplode_outer(split_tokens(F.col("Skills"))).alias("p", "token"))
-    tokens = per_row.where(F.col("p").isNotNull())
-    rows = clean.groupBy("Job_Title").agg(F.count("*").alias("row_count"))
-    by_title = distinct_counts(tokens, ["Job_Title"], "token", "distinct_tokens").drop("row_count")
-    overall = distinct_counts(tokens, [], "token", "distinct_tokens").drop("row_count")
-    total_rows = clean.count()
-    titled = by_title.join(rows, "Job_Title", "right").select(
-        "Job_Title", F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"), "row_count")
-    overall_row = overall.select(F.lit(None).cast("string").alias("Job_Title"), "distinct_tokens",
-                                 F.lit(total_rows).cast("long").alias("row_count"))
-    return titled.unionByName(overall_row)
+    """Estimated distinct skill tokens per canonical title and overall (title NULL).
+
+    Tokens are read once, into one sketch per title; the sketches together give the overall count.
+    """
+    tokens = cleaned_records(spark, data_dir).select(
+        "Job_Title", F.posexplode_outer(split_tokens(F.col("Skills"))).alias("p", "token"))
+    marked = F.concat(F.lit("="), "token")  # sketches pass over empty text, which is a token here
+    titles = tokens.groupBy("Job_Title").agg(
+        F.count_if(F.coalesce("p", F.lit(0)) == 0).alias("row_count"), F.hll_sketch_agg(marked, SKETCH_BITS).alias("_sketch"))
+    return titles.rollup("Job_Title").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_tokens"), F.sum("row_count").alias("row_count"))
 
 
 def approx_distinct_profiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,12 @@ def test_percentiles_with_count_and_mean(spark, ranges):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", None), (None, 7.0), ("c", None)], "k string, v double")
     found = stats.exact_percentiles(df, ["k"], "v", {"med": 0.5}, rows="n", mean="m")
     assert {r["k"]: tuple(r)[1:] for r in found.collect()} == {"a": (2.0, 2, 2.0), "b": (5.0, 1, 5.0), None: (7.0, 1, 7.0)}
+
+
+def test_stripping_removes_what_python_strips(spark):
+    from payscope.functions.text import strip_ws
+
+    blank = "".join(c for c in map(chr, range(0x10000)) if c.isspace())
+    texts = ["", blank, f"{blank}a{blank}b​{blank}", "a\n", "é ", *(f"{c}x{c}" for c in blank)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert all(r["s"] == r["t"].strip() for r in rows.select("t", strip_ws(F.col("t")).alias("s")).collect())

@@ -79,3 +79,16 @@ def test_approximate_tokens_and_quantiles_within_bounds(spark, odd_dir):
         hi = sum(v <= r["value"] for v in vals)
         target = r["p"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_tokens_are_split_once_and_the_empty_one_counts(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-tokens-")
+    read_table(spark, small_dir, "category_rules").write.parquet(f"{folder}/category_rules.parquet")
+    # Skills made up for this test.
+    read_table(spark, small_dir, "salary_records").withColumn("Skills", F.lit("SQL,, SQL ,Python")).write.parquet(
+        f"{folder}/salary_records.parquet")
+    found = approximate.approx_distinct_skill_tokens(spark, folder)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
+    rows = found.collect()
+    assert {r["distinct_tokens"] for r in rows} == {3}
+    assert [r["row_count"] for r in rows if r["Job_Title"] is None] == [cleaned_records(spark, folder).count()]
