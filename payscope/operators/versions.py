@@ -7,6 +7,8 @@ rows with the same (profile_id, submitted_at) are copies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from payscope.sources.tables import nan_to_null
 
 KEY = ["profile_id", "submitted_at"]
 
+# A task sorts the rows of a range. Up to 200 partitions, Spark writes a shuffle without
+# holding the rows of the writing task in memory.
+ROWS_PER_RANGE, MOST_RANGES = 100_000, 200
+
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """One row per profile_id: the version with the greatest submitted_at.
@@ -58,21 +64,23 @@ def upsert_into_store(spark: SparkSession, store: str, batch: DataFrame) -> str:
 def consecutive_versions(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per version after a profile's first: ``columns`` and the same ones of the version before, as ``prev_``.
 
-    Copies are collapsed first. Versions are then dealt into ranges of
-    (profile_id, submitted_at), so that a profile with very many of them is spread
-    over tasks. The first version of a range follows the last one of the range before.
+    Rows are dealt into ranges of (profile_id, submitted_at), so that a profile with very
+    many versions or copies is spread over tasks. The first row of a range follows the last
+    one of the range before. A row that follows a copy of itself is left out; the next
+    version may follow any copy, as they are equal.
     """
     cols = [*KEY, *columns]
     numbers = {c: nan_to_null(c) for c, t in records.select(*columns).dtypes if t == "double"}
-    distinct = records.select(*cols).withColumns(numbers).dropDuplicates(KEY)
-    placed = in_ranges(distinct, KEY)
+    rows = records.select(*cols).withColumns(numbers).withColumn("_row", F.monotonically_increasing_id())
+    ranges = min(MOST_RANGES, math.ceil(records.count() / ROWS_PER_RANGE)) or 1
+    placed = in_ranges(rows, [*KEY, "_row"], ranges)
     version = F.struct(*cols)
     last = placed.groupBy("_part").agg(F.max_by(version, F.struct(*KEY)).alias("last"))
     edges = last.select(F.col("_part").alias("_range"), F.lag("last").over(Window.orderBy("_part")).alias("_edge"))
     inside = F.lag(version).over(Window.partitionBy("_part").orderBy(*KEY))
-    paired = placed.withColumn("_inside", inside).join(F.broadcast(edges), F.col("_part") == F.col("_range"))
+    paired = placed.repartitionById(ranges, "_part").withColumn("_inside", inside).join(F.broadcast(edges), F.col("_part") == F.col("_range"))
     paired = paired.withColumn("_prev", F.coalesce("_inside", "_edge")).where(
-        F.col("_prev.submitted_at").isNotNull() & F.col("_prev.profile_id").eqNullSafe(F.col("profile_id")))
+        (F.col("_prev.submitted_at") < F.col("submitted_at")) & F.col("_prev.profile_id").eqNullSafe(F.col("profile_id")))
     return paired.select(*cols, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols[1:]])
 
 

@@ -2,7 +2,9 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from payscope.operators import versions
 from payscope.plans import approximate
@@ -48,6 +50,29 @@ def test_version_changes_follow_each_profile_across_ranges(spark, odd_dir):
     assert want and got == sorted(want, key=repr)
 
 
+def test_version_changes_skip_copies_without_sorting_the_input(spark):
+    """Made-up versions, the second of them with many copies that lie in several ranges."""
+    rows = [(1, day, float(day), 1.0, "SQL") for day in (1, 3)] + [(1, 2, 2.0, 1.0, "Java")] * 500 + [(2, 1, None, 1.0, None)] * 2
+    raw = spark.createDataFrame(rows, "profile_id long, day int, Salary_INR double, Experience_Years double, Skills string")
+    raw = raw.withColumn("submitted_at", F.make_timestamp(F.lit(2025), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0))).repartition(4)
+    ranges, checkpoint = [], DataFrame.checkpoint
+
+    def planned(df, *args, **options):
+        ranges.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **options)
+
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", planned)
+        got = versions.version_changes(raw).orderBy("submitted_at").collect()
+    spark.conf.set(name, before)
+    assert [(r["profile_id"], r["submitted_at"].day, r["previous_submitted_at"].day, r["salary_change"], r["skills_changed"]) for r in got] == [
+        (1, 2, 1, 1.0, True), (1, 3, 2, 1.0, True)]
+    assert len(ranges) == 1 and "Sort" not in ranges[0]
+
+
 def test_approximate_distinct_profiles_within_bounds(spark, odd_dir):
     got = {r["day"]: r for r in approximate.approx_distinct_profiles_by_day(spark, odd_dir).collect()}
     exact = {r["day"]: r["n"] for r in read_table(spark, odd_dir, "salary_records").select(
