@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from payscope.operators.sampling import assign_rows, assign_segments, collapse_copies, expand_copies
+from payscope.plans import training
 
 KEY = ["profile_id", "submitted_at"]
 
@@ -87,3 +88,9 @@ def test_rows_get_the_segments_of_their_keys_without_being_moved(spark):
     # A cut at a bucket's end: no row at all is shuffled.
     plan = assign_rows(df, KEY, [n], 42, "s")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_training_rows_of_a_huge_table_are_dealt_without_holding_them(spark):
+    """Beyond 200 partitions, a writing task would hold all its rows in memory."""
+    assert training._spread(spark.range(1_000), 10**9).rdd.getNumPartitions() == 200
+    assert training._spread(spark.range(1_000), 600_000).rdd.getNumPartitions() == 3
